@@ -13,10 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.operators import approx, audits, cleaning, ranking, recommender, stats, tags
+from ratingflow.operators import approx, audits, cleaning, merge, ranking, recommender, stats, tags
 from ratingflow.plans import flows
 from ratingflow.sources import uploads
-from ratingflow.sources.schemas import CORE_TABLES
+from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES
+from ratingflow.streaming import incremental
+from ratingflow.streaming import jobs as streaming
 from ratingflow.sources.storage import fresh_dir, write_table
 from ratingflow.sources.tables import read_raw
 
@@ -377,3 +379,69 @@ def silver_to_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Every flow from raw tables to gold and recommendations; genre report read back."""
     return flows.full_refresh(spark, root, fresh_dir(spark, "full_refresh"))
+
+
+# ---------------------------------------------------------------- merges of uploads
+
+def movie_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Apply uploaded movie rows to a stored clean catalog; the merged catalog."""
+    path = os.path.join(fresh_dir(spark, "movie_catalog_upsert"), "catalog")
+    merge.init_catalog(_clean(spark, root, "movies"), path)
+    return merge.upsert_catalog(spark, path, uploads.movies_typed_scan(_raw(spark, root, "csv_lines")))
+
+
+def ratings_upsert_from_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Apply uploaded rating lines to stored silver ratings; the merged table."""
+    silver = os.path.join(fresh_dir(spark, "ratings_upsert_from_uploads"), "ratings")
+    write_table(_clean(spark, root, "ratings"), silver, ["rating_year"])
+    return merge.upsert_ratings(spark, silver, uploads.ratings_typed_scan(_raw(spark, root, "csv_lines")))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return streaming.read_stream(spark, root, RAW_TABLES[name], file_glob=f"{name}.parquet")
+
+
+def stream_ratings_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw ratings into year-partitioned silver; the table once drained."""
+    out = fresh_dir(spark, "stream_ratings_to_silver")
+    silver = os.path.join(out, "ratings")
+    streaming.ratings_to_silver(_stream(spark, root, "ratings"), silver, os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(silver).select(*incremental.RATING_COLUMNS)
+
+
+def stream_tags_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw tags into year-partitioned silver tags; the table once drained."""
+    out = fresh_dir(spark, "stream_tags_to_silver")
+    silver = os.path.join(out, "tags")
+    streaming.tags_to_silver(_stream(spark, root, "tags"), silver, os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(silver).select(*incremental.TAG_COLUMNS)
+
+
+def stream_movie_vote_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-movie votes and rounded means kept current from streamed ratings."""
+    out = fresh_dir(spark, "stream_movie_vote_stats")
+    streaming.movie_vote_stats(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(os.path.join(out, "result"))
+
+
+def stream_daily_rating_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ratings and distinct users per UTC day from streamed ratings."""
+    out = fresh_dir(spark, "stream_daily_rating_counts")
+    streaming.daily_rating_counts(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(os.path.join(out, "result"))
+
+
+def stream_top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The top-rated list kept current from streamed ratings."""
+    out = fresh_dir(spark, "stream_top_rated_movies")
+    streaming.top_rated(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(os.path.join(out, "result"))
+
+
+def stream_upload_ratings_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows parsed from streamed rating upload lines (bad lines quarantined)."""
+    out = fresh_dir(spark, "stream_upload_ratings_parse")
+    streaming.upload_ratings_parse(_stream(spark, root, "csv_lines"), out, os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(os.path.join(out, "parsed")).drop("batch_id")
