@@ -1,7 +1,9 @@
 """Approximate aggregates with bounded error and small, mergeable per-group state.
 
-* distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), whose
-  per-group state is a few kilobytes whatever the group size;
+* distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``): a
+  group starts as a short list of hashed coupons, which counts small groups exactly,
+  and turns into a fixed 2^lg_k-register HLL array (about 2 KB at lg_k = 12, ~1.6%
+  relative standard error) once it grows, so per-group state is bounded;
 * quantiles are exact weighted quantiles over (genre, rating value) counts: ratings
   take few distinct values, so the per-genre state is a short value histogram;
 * frequent tags are counted exactly per tag with map-side combining and filtered by
@@ -16,14 +18,15 @@ from pyspark.sql import functions as F
 from ratingflow.operators.ranking import enrich
 from ratingflow.operators.stats import movie_genres
 
-# Relative standard deviation of the distinct-count sketches (2%: 2^12 registers).
-DISTINCT_RSD = 0.02
+# log2 of the HLL register count of the distinct-count sketches.
+DISTINCT_LG_K = 12
 DEFAULT_SUPPORT = 0.001
 
 
-def approx_distinct_users(clean_ratings: DataFrame, by: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per value of ``by``: ``approx_users``, an HLL++ estimate of distinct users."""
-    return clean_ratings.groupBy(by).agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+def approx_distinct_users(clean_ratings: DataFrame, by: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Per value of ``by``: ``approx_users``, a sketch estimate of its distinct users."""
+    sketches = clean_ratings.groupBy(by).agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+    return sketches.select(by, F.hll_sketch_estimate("sketch").alias("approx_users"))
 
 
 def frequent_tags(clean_tags: DataFrame, support: float = DEFAULT_SUPPORT) -> DataFrame:
