@@ -299,12 +299,10 @@ def rmse_movie_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 def train_als_recommender(spark: SparkSession, root: str) -> DataFrame:
     """Fit ALS on the training side; side sizes and hold-out RMSE."""
-    _, train, test, scored, predictions = flows.train_and_evaluate(_clean(spark, root, "ratings"))
-    return recommender.rmse(predictions).select(
-        F.lit(train.count()).alias("train_rows"),
-        F.lit(test.count()).alias("test_rows"),
-        F.lit(scored.count()).alias("scored_rows"),
-        "rmse",
+    ev = flows.train_and_evaluate(_clean(spark, root, "ratings"))
+    return spark.createDataFrame(
+        [(ev.train_rows, ev.test_rows, ev.scored_rows, ev.rmse)],
+        "train_rows bigint, test_rows bigint, scored_rows bigint, rmse double",
     )
 
 
@@ -393,7 +391,7 @@ def movie_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
 def ratings_upsert_from_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Apply uploaded rating lines to stored silver ratings; the merged table."""
     silver = os.path.join(fresh_dir(spark, "ratings_upsert_from_uploads"), "ratings")
-    write_table(_clean(spark, root, "ratings"), silver, ["rating_year"])
+    write_table(_clean(spark, root, "ratings"), silver, ["rating_year"], flows.SILVER_CLUSTER)
     return merge.upsert_ratings(spark, silver, uploads.ratings_typed_scan(_raw(spark, root, "csv_lines")))
 
 

@@ -81,7 +81,12 @@ def _als_input(df: DataFrame) -> DataFrame:
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit explicit-feedback ALS on the training ratings (an action)."""
+    """Fit explicit-feedback ALS on the training ratings (an action).
+
+    ALS reads its input several times (once per side when it builds rating blocks),
+    so the input is checkpointed first: it is computed once, stored in the shared
+    checkpoint folder, and survives the loss of an executor.
+    """
     als = ALS(
         userCol="user_id",
         itemCol="movie_id",
@@ -93,19 +98,23 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
         seed=params.seed,
         coldStartStrategy="drop",
     )
-    return als.fit(_als_input(train))
+    return als.fit(_als_input(train).checkpoint())
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    """Score (user, movie) pairs; pairs with an unseen user or movie are dropped."""
-    out = model.transform(pairs.withColumn("user_id", F.col("user_id").cast("int")).withColumn(
-        "movie_id", F.col("movie_id").cast("int")))
-    return out
+    """Score (user, movie) pairs with ``prediction``; pairs with a user or movie unseen
+    in training are dropped (the model's cold-start strategy), which keeps exactly the
+    rows of ``scored_pairs``."""
+    ids = pairs.withColumn("user_id", F.col("user_id").cast("int")).withColumn("movie_id", F.col("movie_id").cast("int"))
+    return model.transform(ids)
 
 
 def rmse(df: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
-    """One row, ``rmse``: sqrt(mean((label - prediction)^2)); null for no rows."""
-    return df.agg(F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).alias("rmse"))
+    """One row: ``scored_rows`` and ``rmse`` = sqrt(mean((label - prediction)^2))."""
+    return df.agg(
+        F.count(F.lit(1)).alias("scored_rows"),
+        F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).alias("rmse"),
+    )
 
 
 def factor_table(model: ALSModel) -> DataFrame:

@@ -28,6 +28,8 @@ from ratingflow.sources.storage import read_report, write_report, write_table
 from ratingflow.sources.tables import read_raw, read_table
 
 SILVER_PARTITIONS = {"ratings": "rating_year", "tags": "tag_year"}
+# Key columns that spread one busy year over many write tasks.
+SILVER_CLUSTER = ["user_id", "movie_id", "ts"]
 
 REPORT_SCHEMAS = {
     "top_rated_movies": StructType([
@@ -58,7 +60,7 @@ def write_silver(clean: dict[str, DataFrame], silver: str) -> None:
     """
     for name, df in clean.items():
         part = SILVER_PARTITIONS.get(name)
-        write_table(df, os.path.join(silver, name), [part] if part else None)
+        write_table(df, os.path.join(silver, name), [part] if part else None, SILVER_CLUSTER if part else None)
 
 
 def read_silver(spark: SparkSession, silver: str, name: str, partition: dict | None = None) -> DataFrame:
@@ -145,18 +147,30 @@ class RecommenderRun:
     scored_rows: int
 
 
-def train_and_evaluate(clean_ratings: DataFrame, params: recommender.AlsParams = recommender.AlsParams()):
+@dataclass
+class Evaluation:
+    """A model fitted on the training side and its hold-out figures."""
+
+    model: object
+    train_rows: int
+    test_rows: int
+    scored_rows: int
+    rmse: float | None
+
+
+def train_and_evaluate(clean_ratings: DataFrame, params: recommender.AlsParams = recommender.AlsParams()) -> Evaluation:
     """Split by the keyed hash, fit ALS on the training side, score warm test pairs.
 
-    Returns (model, split, scored predictions, rmse row DataFrame).
+    The ALS input is checkpointed (to the shared checkpoint folder) because ALS reads
+    its input several times; side sizes come from one aggregate over the split, and
+    count and RMSE of the scored pairs from one aggregate over the predictions.
     """
     split = recommender.hash_split(clean_ratings)
-    train = recommender.training_side(split)
-    test = recommender.test_side(split)
-    model = recommender.fit_als(train, params)
-    scored = recommender.scored_pairs(train, test)
-    predictions = recommender.predict(model, scored)
-    return model, train, test, scored, predictions
+    model = recommender.fit_als(recommender.training_side(split), params)
+    sides = {r.side: r.n for r in split.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    predictions = recommender.predict(model, recommender.test_side(split))
+    m = recommender.rmse(predictions).first()
+    return Evaluation(model, sides.get("train", 0), sides.get("test", 0), m["scored_rows"], m["rmse"])
 
 
 def silver_to_recommendations(spark: SparkSession, silver: str, out: str, k: int = 3) -> RecommenderRun:
@@ -167,23 +181,20 @@ def silver_to_recommendations(spark: SparkSession, silver: str, out: str, k: int
     """
     ratings = read_silver(spark, silver, "ratings")
     movies = read_silver(spark, silver, "movies")
-    model, train, test, scored, predictions = train_and_evaluate(ratings)
-    metrics = recommender.rmse(predictions).select(
-        F.lit(train.count()).alias("train_rows"),
-        F.lit(test.count()).alias("test_rows"),
-        F.lit(scored.count()).alias("scored_rows"),
-        "rmse",
+    ev = train_and_evaluate(ratings)
+    metrics = spark.createDataFrame(
+        [(ev.train_rows, ev.test_rows, ev.scored_rows, ev.rmse)],
+        "train_rows bigint, test_rows bigint, scored_rows bigint, rmse double",
     )
     write_table(metrics, os.path.join(out, "model_metrics"))
-    details = recommender.recommendation_details(recommender.recommend(model, k), movies)
+    details = recommender.recommendation_details(recommender.recommend(ev.model, k), movies)
     write_table(details, os.path.join(out, "recommendations"))
-    m = spark.read.parquet(os.path.join(out, "model_metrics")).first()
     return RecommenderRun(
         details=spark.read.parquet(os.path.join(out, "recommendations")),
-        rmse=m["rmse"],
-        train_rows=m["train_rows"],
-        test_rows=m["test_rows"],
-        scored_rows=m["scored_rows"],
+        rmse=ev.rmse,
+        train_rows=ev.train_rows,
+        test_rows=ev.test_rows,
+        scored_rows=ev.scored_rows,
     )
 
 

@@ -29,29 +29,43 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), "ratingflow", f"{label}-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def cluster_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """Range-partition rows by the partition columns, then ``cluster_by`` columns.
+
+    Each write task then holds one contiguous slice of (partition value, key) space,
+    so it writes one or two folders, while a large partition value (a busy year) is
+    still split over many tasks by the key columns.  Range bounds come from a sample,
+    and the number of ranges follows ``spark.sql.shuffle.partitions`` (coalesced
+    adaptively when small).
+    """
+    return df.repartitionByRange(*partition_by, *(cluster_by or []))
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
+) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned by columns.
 
     Overwrite is static: every earlier partition is replaced, including years that the
-    new data no longer has.  Partitioned writes are first clustered by the partition
-    columns so that each task writes few folders and each folder gets few files.
+    new data no longer has.
     """
-    writer = df
-    if partition_by:
-        writer = df.repartition(*partition_by)
+    writer = cluster_for_write(df, partition_by, cluster_by) if partition_by else df
     w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None
+) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
-    Other partitions are left untouched (dynamic partition overwrite).
+    Other partitions are left untouched (dynamic partition overwrite).  New
+    partitions become visible only when the write job commits.
     """
     (
-        df.repartition(*partition_by)
+        cluster_for_write(df, partition_by, cluster_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
