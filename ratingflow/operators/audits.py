@@ -114,3 +114,37 @@ WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
   AND rating IS NOT NULL AND NOT isnan(rating)
 GROUP BY user_id, movie_id, ts HAVING count(DISTINCT rating) >= 2
 """
+
+
+_CLEAN = """
+clean AS (
+  SELECT user_id, movie_id, min(rating) AS rating, ts FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
+  GROUP BY user_id, movie_id, ts),
+clean_movies AS (
+  SELECT DISTINCT movie_id FROM movies
+  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL)"""
+
+RERATED_PAIRS_SQL = f"""
+WITH {_CLEAN}
+SELECT user_id, movie_id, count(*) AS n_ratings, min(ts) AS first_ts, max(ts) AS last_ts,
+       arg_min(rating, ts) AS first_rating, arg_max(rating, ts) AS last_rating
+FROM clean GROUP BY user_id, movie_id HAVING count(*) >= 2
+"""
+
+RATINGS_UNKNOWN_MOVIES_SQL = f"""
+WITH {_CLEAN}
+SELECT movie_id, count(*) AS rating_count, count(DISTINCT user_id) AS user_count,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM clean WHERE movie_id NOT IN (SELECT movie_id FROM clean_movies)
+GROUP BY movie_id
+"""
+
+LINKS_COVERAGE_SQL = f"""
+WITH {_CLEAN},
+clean_links AS (SELECT DISTINCT movie_id FROM links WHERE movie_id IS NOT NULL)
+SELECT movie_id, 'no_link' AS issue FROM clean_movies WHERE movie_id NOT IN (SELECT movie_id FROM clean_links)
+UNION ALL
+SELECT movie_id, 'no_movie' FROM clean_links WHERE movie_id NOT IN (SELECT movie_id FROM clean_movies)
+"""

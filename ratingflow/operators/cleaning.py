@@ -160,3 +160,22 @@ SELECT movie_id, imdb_id, tmdb_id FROM (
   FROM links WHERE movie_id IS NOT NULL)
 WHERE rn = 1
 """
+
+RAW_TABLE_COUNTS_SQL = """
+SELECT 'movies' AS table_name, count(*) AS row_count FROM movies
+UNION ALL SELECT 'ratings', count(*) FROM ratings
+UNION ALL SELECT 'tags', count(*) FROM tags
+UNION ALL SELECT 'links', count(*) FROM links
+"""
+
+# Counts only: the tag rule is distinct rows, complete, non-blank after trimming spaces.
+CLEANING_AUDIT_SQL = f"""
+SELECT 'movies' AS table_name, (SELECT count(*) FROM movies) AS rows_before,
+       (SELECT count(*) FROM ({CLEAN_MOVIES_SQL})) AS rows_after
+UNION ALL SELECT 'ratings', (SELECT count(*) FROM ratings), (SELECT count(*) FROM ({CLEAN_RATINGS_SQL}))
+UNION ALL SELECT 'tags', (SELECT count(*) FROM tags),
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id, tag, ts FROM tags
+                              WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND tag IS NOT NULL
+                                AND ts IS NOT NULL AND length(trim(tag, ' ')) > 0))
+UNION ALL SELECT 'links', (SELECT count(*) FROM links), (SELECT count(*) FROM ({CLEAN_LINKS_SQL}))
+"""

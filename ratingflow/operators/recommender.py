@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.ranking import enrich
+from ratingflow.sources.storage import fresh_dir
 
 DEFAULT_SEED = 42
 DEFAULT_TRAIN_PERCENT = 80
@@ -80,12 +81,23 @@ def _als_input(df: DataFrame) -> DataFrame:
     )
 
 
-def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared work area and read it back.
+
+    Cuts the lineage: later readers scan compact Parquet instead of recomputing the
+    plan, and the files survive the loss of an executor.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def fit_als(train: DataFrame, params: AlsParams = AlsParams(), materialized: bool = False) -> ALSModel:
     """Fit explicit-feedback ALS on the training ratings (an action).
 
     ALS reads its input several times (once per side when it builds rating blocks),
-    so the input is checkpointed first: it is computed once, stored in the shared
-    checkpoint folder, and survives the loss of an executor.
+    so unless the caller says the input is already ``materialized`` (stored, cheap to
+    scan) it is first written to the shared work area and read back.
     """
     als = ALS(
         userCol="user_id",
@@ -98,7 +110,8 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
         seed=params.seed,
         coldStartStrategy="drop",
     )
-    return als.fit(_als_input(train).checkpoint())
+    data = _als_input(train)
+    return als.fit(data if materialized else materialize(data, "als-input"))
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:

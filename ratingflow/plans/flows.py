@@ -161,12 +161,12 @@ class Evaluation:
 def train_and_evaluate(clean_ratings: DataFrame, params: recommender.AlsParams = recommender.AlsParams()) -> Evaluation:
     """Split by the keyed hash, fit ALS on the training side, score warm test pairs.
 
-    The ALS input is checkpointed (to the shared checkpoint folder) because ALS reads
-    its input several times; side sizes come from one aggregate over the split, and
-    count and RMSE of the scored pairs from one aggregate over the predictions.
+    The split is computed once and stored in the shared work area, so training,
+    side sizes and scoring all scan it instead of re-cleaning the ratings; count and
+    RMSE of the scored pairs come from one aggregate over the predictions.
     """
-    split = recommender.hash_split(clean_ratings)
-    model = recommender.fit_als(recommender.training_side(split), params)
+    split = recommender.materialize(recommender.hash_split(clean_ratings), "als-split")
+    model = recommender.fit_als(recommender.training_side(split), params, materialized=True)
     sides = {r.side: r.n for r in split.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
     predictions = recommender.predict(model, recommender.test_side(split))
     m = recommender.rmse(predictions).first()
@@ -220,3 +220,47 @@ def silver_year_slice_counts(spark: SparkSession, silver: str, year: int = 2018)
     total = read_silver(spark, silver, "ratings").agg(F.count(F.lit(1)).alias("total_rows"))
     one_year = read_silver(spark, silver, "ratings", {"rating_year": year}).select(F.count(F.lit(1)))
     return total.select(F.lit(year).cast("int").alias("year"), "total_rows", one_year.scalar().alias("year_rows"))
+
+
+# Reference SQL (DuckDB) for what the flows read back.
+
+_CLEAN_RATINGS = """
+  SELECT user_id, movie_id, min(rating) AS rating, ts,
+         CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER) AS rating_year
+  FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
+  GROUP BY user_id, movie_id, ts"""
+
+_CLEAN_TAG_YEARS = """
+  SELECT CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS tag_year FROM (
+    SELECT DISTINCT user_id, movie_id, tag, ts FROM tags
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND tag IS NOT NULL AND ts IS NOT NULL
+      AND length(trim(tag, ' ')) > 0)"""
+
+SILVER_YEAR_SLICE_COUNTS_SQL = f"""
+SELECT 2018 AS year, count(*) AS total_rows, count(*) FILTER (WHERE rating_year = 2018) AS year_rows
+FROM ({_CLEAN_RATINGS})
+"""
+
+WRITE_SILVER_SQL = f"""
+SELECT 'ratings' AS table_name, rating_year AS year, count(*) AS row_count FROM ({_CLEAN_RATINGS}) GROUP BY 2
+UNION ALL SELECT 'tags', tag_year, count(*) FROM ({_CLEAN_TAG_YEARS}) GROUP BY 2
+UNION ALL SELECT 'movies', CAST(NULL AS INTEGER), count(DISTINCT movie_id) FROM movies
+  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL
+UNION ALL SELECT 'links', CAST(NULL AS INTEGER), count(DISTINCT movie_id) FROM links WHERE movie_id IS NOT NULL
+"""
+
+GOLD_REPORT_COUNTS_SQL = f"""
+WITH clean AS ({_CLEAN_RATINGS}),
+cm AS (SELECT movie_id, min(title) AS title, arg_min(genres, title) AS genres FROM (
+         SELECT movie_id, title, genres, row_number() OVER (PARTITION BY movie_id ORDER BY title, genres) AS rn
+         FROM movies WHERE movie_id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL) WHERE rn = 1
+       GROUP BY movie_id),
+top AS (SELECT movie_id FROM clean GROUP BY movie_id HAVING count(*) >= 50),
+titled AS (SELECT t.movie_id, c.genres FROM top t JOIN cm c USING (movie_id)),
+cats AS (SELECT unnest(string_split(genres, '|')) AS category FROM titled)
+SELECT 'top_rated_movies' AS report, (SELECT count(*) FROM top) AS row_count
+UNION ALL SELECT 'top_rated_with_titles', (SELECT count(*) FROM titled)
+UNION ALL SELECT 'top_movies_by_genre', (SELECT sum(least(n, 3)) FROM (SELECT count(*) AS n FROM cats GROUP BY category))
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from ratingflow import jobs
 from ratingflow.operators import audits, cleaning, ranking, recommender, stats
+from ratingflow.plans import flows
 from ratingflow.streaming import incremental
 from tests.conftest import duck, rows
 
@@ -36,6 +37,19 @@ CASES = {
     "train_test_split": (jobs.train_test_split, recommender.TRAIN_TEST_SPLIT_SQL),
     "als_scored_pairs": (jobs.als_scored_pairs, recommender.ALS_SCORED_PAIRS_SQL),
     "rmse_movie_mean_baseline": (jobs.rmse_movie_mean_baseline, recommender.RMSE_MOVIE_MEAN_BASELINE_SQL),
+    "raw_table_counts": (jobs.raw_table_counts, cleaning.RAW_TABLE_COUNTS_SQL),
+    "cleaning_audit": (jobs.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
+    "rerated_pairs": (jobs.rerated_pairs, audits.RERATED_PAIRS_SQL),
+    "ratings_unknown_movies": (jobs.ratings_unknown_movies, audits.RATINGS_UNKNOWN_MOVIES_SQL),
+    "links_coverage": (jobs.links_coverage, audits.LINKS_COVERAGE_SQL),
+}
+
+FLOW_CASES = {
+    "bronze_to_silver": (jobs.bronze_to_silver, cleaning.CLEANING_AUDIT_SQL),
+    "silver_year_slice_counts": (jobs.silver_year_slice_counts, flows.SILVER_YEAR_SLICE_COUNTS_SQL),
+    "write_silver": (jobs.write_silver, flows.WRITE_SILVER_SQL),
+    "write_gold_reports": (jobs.write_gold_reports, flows.GOLD_REPORT_COUNTS_SQL),
+    "silver_to_gold": (jobs.silver_to_gold, flows.GOLD_REPORT_COUNTS_SQL),
 }
 
 STREAM_CASES = {
@@ -62,3 +76,9 @@ def test_matches_sql_on_sf0_01(spark, sf01, name):
 def test_drained_stream_matches_sql(spark, odd, name):
     fn, sql = STREAM_CASES[name]
     assert rows(fn(spark, odd).collect()) == rows(duck(odd).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(FLOW_CASES))
+def test_flow_read_back_matches_sql(spark, odd, name):
+    fn, sql = FLOW_CASES[name]
+    assert rows(fn(spark, odd).collect()) == rows(duck(odd).execute(sql).fetchall())
