@@ -8,7 +8,7 @@ runners and model training run Spark actions.
 
 Layout:
 
-* ``sources``   - table contracts, raw readers, CSV line parsing, sinks
+* ``sources``   - table schemas, raw readers, CSV line parsing, sinks
 * ``functions`` - column expressions shared by the operators
 * ``operators`` - cleaning, statistics, rankings, audits, merges, recommender
 * ``plans``     - the end-to-end flows (bronze -> silver -> gold -> recommendations)

@@ -131,7 +131,7 @@ def cleaning_audit(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> Da
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 
 CLEAN_RATINGS_SQL = """
 SELECT user_id, movie_id, min(rating) AS rating, ts,

@@ -141,7 +141,7 @@ def top_per_year(
     )
 
 
-# Reference SQL (DuckDB).  Means are rounded half up from exact decimal sums.
+# Check SQL (DuckDB).  Means are rounded half up from exact decimal sums.
 
 _CLEAN = """
 clean AS (

@@ -182,7 +182,7 @@ def genre_cooccurrence(clean_movies: DataFrame) -> DataFrame:
     return exploded.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("movie_count"))
 
 
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 
 _CLEAN = """
 clean AS (

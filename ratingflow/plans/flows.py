@@ -222,7 +222,7 @@ def silver_year_slice_counts(spark: SparkSession, silver: str, year: int = 2018)
     return total.select(F.lit(year).cast("int").alias("year"), "total_rows", one_year.scalar().alias("year_rows"))
 
 
-# Reference SQL (DuckDB) for what the flows read back.
+# Check SQL (DuckDB) for what the flows read back.
 
 _CLEAN_RATINGS = """
   SELECT user_id, movie_id, min(rating) AS rating, ts,

@@ -1 +1 @@
-"""Table contracts, readers, the uploaded-CSV line parser and sinks."""
+"""Table schemas, readers, the uploaded-CSV line parser and sinks."""

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly the rows DuckDB computes."""
+"""Each query with check SQL returns exactly the rows DuckDB computes."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python computations on the
+"""Queries without check SQL, checked against plain-Python computations on the
 odd-rows tables (nulls, repeats, repeated keys, mixed scripts)."""
 
 from __future__ import annotations
