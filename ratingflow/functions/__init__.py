@@ -1,6 +1,6 @@
 """Column expressions shared across operators."""
 
-from ratingflow.functions.expressions import (  # noqa: F401
+from ratingflow.functions.expressions import (
     decimal_rating,
     distinct_genres,
     genre_tokens,
@@ -12,3 +12,16 @@ from ratingflow.functions.expressions import (  # noqa: F401
     utc_date,
     utc_timestamp_ntz,
 )
+
+__all__ = [
+    "decimal_rating",
+    "distinct_genres",
+    "genre_tokens",
+    "lower_full",
+    "rating_bucket",
+    "rating_bucket_udf",
+    "release_year",
+    "rounded_mean",
+    "utc_date",
+    "utc_timestamp_ntz",
+]

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingflow.operators import approx, audits, cleaning, merge, ranking, recommender, stats, tags
 from ratingflow.plans import flows

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratingflow.functions.expressions import lower_full
 from ratingflow.operators import cleaning, ranking, stats
