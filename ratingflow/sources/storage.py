@@ -29,7 +29,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), "ratingflow", f"{label}-{uuid.uuid4().hex}")
 
 
-def cluster_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str]) -> DataFrame:
     """Range-partition rows by the partition columns, then ``cluster_by`` columns.
 
     Each write task then holds one contiguous slice of (partition value, key) space,
@@ -38,7 +38,9 @@ def cluster_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[s
     and the number of ranges follows ``spark.sql.shuffle.partitions`` (coalesced
     adaptively when small).
     """
-    return df.repartitionByRange(*partition_by, *(cluster_by or []))
+    if not cluster_by:
+        raise ValueError("partitioned writes need key columns to spread a large partition over tasks")
+    return df.repartitionByRange(*partition_by, *cluster_by)
 
 
 def write_table(
@@ -56,9 +58,7 @@ def write_table(
     w.parquet(path)
 
 
-def replace_partitions(
-    df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None
-) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
     Other partitions are left untouched (dynamic partition overwrite).  New

@@ -39,8 +39,8 @@ def test_write_silver_summary(spark, sf001):
 def test_overwrite_replaces_years_no_longer_produced(spark):
     path = fresh_dir(spark, "test-overwrite")
     two = spark.createDataFrame([(1, 2017), (2, 2018)], "k long, rating_year int")
-    write_table(two, path, ["rating_year"])
-    write_table(two.where("rating_year = 2018"), path, ["rating_year"])
+    write_table(two, path, ["rating_year"], ["k"])
+    write_table(two.where("rating_year = 2018"), path, ["rating_year"], ["k"])
     assert [r.rating_year for r in spark.read.parquet(path).collect()] == [2018]
     assert not glob.glob(os.path.join(path, "rating_year=2017"))
 
