@@ -18,7 +18,7 @@ from ratingflow.sources import uploads
 from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES
 from ratingflow.streaming import incremental
 from ratingflow.streaming import jobs as streaming
-from ratingflow.sources.storage import fresh_dir, write_table
+from ratingflow.sources.storage import cached, fresh_dir, write_table
 from ratingflow.sources.tables import read_raw
 
 
@@ -155,6 +155,11 @@ def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     return stats.user_genre_affinity(_clean(spark, root, "ratings"), _clean(spark, root, "movies"))
 
 
+def genre_trends_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per rating year and genre: catalog movies rated, votes and rounded mean."""
+    return stats.genre_trends_per_year(_clean(spark, root, "ratings"), _clean(spark, root, "movies"))
+
+
 def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Catalog movies per unordered pair of genres carried together."""
     return stats.genre_cooccurrence(_clean(spark, root, "movies"))
@@ -356,8 +361,9 @@ def silver_year_slice_counts(spark: SparkSession, root: str) -> DataFrame:
 def write_gold_reports(spark: SparkSession, root: str) -> DataFrame:
     """Publish the three rankings as single-file CSV reports; rows read back."""
     gold = os.path.join(fresh_dir(spark, "write_gold_reports"), "gold")
-    top = ranking.top_rated(_clean(spark, root, "ratings")).checkpoint()
-    return flows.write_gold_reports(spark, flows.gold_reports(top, _clean(spark, root, "movies")), gold)
+    with cached(ranking.top_rated(_clean(spark, root, "ratings"))) as top:
+        counts = flows.write_gold_reports(spark, flows.gold_reports(top, _clean(spark, root, "movies")), gold).collect()
+    return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,25 @@ def keep_non_blank(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.length(F.trim(F.col(col))) > 0)
 
 
+def dedupe(df: DataFrame, keys: list[str] | None = None, order_by: list[str] | None = None) -> DataFrame:
+    """Keep one row per key: the smallest by ``order_by`` (then the other columns).
+
+    Without keys this is a whole-row ``distinct``.  The winner is pinned, never
+    arbitrary, and is found with one partial/final ``min(struct)`` aggregation, so a
+    key repeated many times is combined map-side.  Nulls in ``order_by`` sort last.
+    """
+    if not keys:
+        return df.distinct()
+    order = order_by or []
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    parts = []
+    for c in order:
+        parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c)]
+    parts += [F.col(c) for c in rest]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
+
+
 def clean_movies(movies: DataFrame) -> DataFrame:
     """One row per movie id; id, title and genres required (empty strings count).
 
@@ -40,8 +59,7 @@ def clean_movies(movies: DataFrame) -> DataFrame:
     wins.  Text is copied exactly.
     """
     valid = drop_incomplete(movies, ["movie_id", "title", "genres"])
-    best = valid.groupBy("movie_id").agg(F.min(F.struct("title", "genres")).alias("m"))
-    return best.select("movie_id", "m.title", "m.genres")
+    return dedupe(valid.select("movie_id", "title", "genres"), ["movie_id"], ["title", "genres"])
 
 
 def clean_ratings(ratings: DataFrame, lo: float = RATING_MIN, hi: float = RATING_MAX) -> DataFrame:
@@ -88,14 +106,7 @@ def clean_links(links: DataFrame) -> DataFrame:
     External ids may be null; links to movies outside the catalog are kept.
     """
     valid = links.where(F.col("movie_id").isNotNull())
-    order = F.struct(
-        F.col("imdb_id").isNull().alias("imdb_null"),
-        "imdb_id",
-        F.col("tmdb_id").isNull().alias("tmdb_null"),
-        "tmdb_id",
-    )
-    best = valid.groupBy("movie_id").agg(F.min(order).alias("m"))
-    return best.select("movie_id", "m.imdb_id", "m.tmdb_id")
+    return dedupe(valid.select("movie_id", "imdb_id", "tmdb_id"), ["movie_id"], ["imdb_id", "tmdb_id"])
 
 
 CLEANERS = {

@@ -48,9 +48,12 @@ def bucket_counts(ratings: DataFrame, threshold: float = 4.0, use_udf: bool = Fa
     row-at-a-time Python variant instead (null -> 'unknown', NaN -> 'other').
     """
     label = rating_bucket_udf(threshold)(F.col("rating")) if use_udf else rating_bucket("rating", threshold)
-    return ratings.select(label.alias("rating_bucket")).groupBy("rating_bucket").agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
+    return value_counts(ratings.select(label.alias("rating_bucket")), "rating_bucket")
+
+
+def value_counts(df: DataFrame, col: str, count_col: str = "row_count") -> DataFrame:
+    """Rows per value of ``col``."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
 
 
 def group_count(df: DataFrame, col: str) -> DataFrame:
@@ -165,6 +168,25 @@ def user_genre_affinity(clean_ratings: DataFrame, clean_movies: DataFrame) -> Da
     )
 
 
+def genre_trends_per_year(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
+    """Per (rating_year, genre) of catalog movies: movie_count, vote_count, rounded mean.
+
+    Follows genre popularity over time; ratings are reduced per (year, movie) first.
+    """
+    per_movie = rating_stats(clean_ratings, ["rating_year", "movie_id"]).select(
+        "rating_year", "movie_id", "vote_count", "rating_sum"
+    )
+    joined = enrich(per_movie, movie_genres(clean_movies), "movie_id", "inner")
+    return joined.groupBy("rating_year", "genre").agg(
+        F.count(F.lit(1)).alias("movie_count"),
+        F.sum("vote_count").cast("long").alias("vote_count"),
+        F.sum("rating_sum").alias("rating_sum"),
+    ).select(
+        "rating_year", "genre", "movie_count", "vote_count",
+        rounded_mean("rating_sum", "vote_count").alias("avg_rating"),
+    )
+
+
 def genre_cooccurrence(clean_movies: DataFrame) -> DataFrame:
     """Per unordered pair of different genres on one clean movie: movie_count.
 
@@ -290,6 +312,13 @@ SELECT d.decade, count(DISTINCT c.movie_id) AS movie_count, count(*) AS vote_cou
 FROM clean c JOIN decades d USING (movie_id) GROUP BY d.decade
 """
 
+GENRE_TRENDS_PER_YEAR_SQL = f"""
+WITH {_CLEAN}, {_CLEAN_MOVIES}
+SELECT c.rating_year, g.genre, count(DISTINCT c.movie_id) AS movie_count, count(*) AS vote_count,
+       {_rounded("sum(CAST(c.rating AS DECIMAL(18,9)))", "count(*)")} AS avg_rating
+FROM clean c JOIN movie_genres g USING (movie_id) GROUP BY c.rating_year, g.genre
+"""
+
 USER_GENRE_AFFINITY_SQL = f"""
 WITH {_CLEAN}, {_CLEAN_MOVIES}
 SELECT c.user_id, g.genre, count(*) AS vote_count, count(DISTINCT c.movie_id) AS movie_count,

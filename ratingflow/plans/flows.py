@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from ratingflow.operators import cleaning, ranking, recommender
 from ratingflow.sources.schemas import CORE_TABLES
-from ratingflow.sources.storage import read_report, write_report, write_table
+from ratingflow.sources.storage import cached, read_report, write_report, write_table
 from ratingflow.sources.tables import read_raw, read_table
 
 SILVER_PARTITIONS = {"ratings": "rating_year", "tags": "tag_year"}
@@ -127,13 +127,14 @@ def write_gold_reports(spark: SparkSession, reports: dict[str, DataFrame], gold:
 def silver_to_gold(spark: SparkSession, silver: str, gold: str, min_votes: int = 50, n: int = 3) -> DataFrame:
     """Read silver movies and ratings from storage and publish the three reports.
 
-    The top-rated list behind all three reports is checkpointed once (to the shared
-    checkpoint folder), so the ratings table is aggregated once, not once per report.
+    The top-rated list behind all three reports is materialised once (a scoped
+    cache), so the ratings table is aggregated once, not once per report.
     """
     ratings = read_silver(spark, silver, "ratings")
     movies = read_silver(spark, silver, "movies")
-    top = ranking.top_rated(ratings, min_votes).checkpoint()
-    return write_gold_reports(spark, gold_reports(top, movies, n), gold)
+    with cached(ranking.top_rated(ratings, min_votes)) as top:
+        counts = write_gold_reports(spark, gold_reports(top, movies, n), gold).collect()
+    return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
 @dataclass

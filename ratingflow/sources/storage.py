@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,6 +45,21 @@ def cluster_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[s
     return df.repartitionByRange(*partition_by, *cluster_by)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Materialise ``df`` once for several analyses, and release it on exit.
+
+    The scope matters: a cached table left behind would answer later reads of the
+    same data from memory and hide partition pruning.
+    """
+    kept = df.persist()
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
 ) -> None:

@@ -26,6 +26,7 @@ CASES = {
     "release_decade_stats": (jobs.release_decade_stats, stats.RELEASE_DECADE_STATS_SQL),
     "user_genre_affinity": (jobs.user_genre_affinity, stats.USER_GENRE_AFFINITY_SQL),
     "genre_cooccurrence": (jobs.genre_cooccurrence, stats.GENRE_COOCCURRENCE_SQL),
+    "genre_trends_per_year": (jobs.genre_trends_per_year, stats.GENRE_TRENDS_PER_YEAR_SQL),
     "rating_key_conflicts": (jobs.rating_key_conflicts, audits.RATING_KEY_CONFLICTS_SQL),
     "top_rated_movies": (jobs.top_rated_movies, ranking.TOP_RATED_MOVIES_SQL),
     "top_rated_with_titles": (jobs.top_rated_with_titles, ranking.TOP_RATED_WITH_TITLES_SQL),

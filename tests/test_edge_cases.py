@@ -188,3 +188,38 @@ def test_cleaning_is_idempotent(spark, odd):
     once = cleaning.clean_ratings(spark.read.parquet(f"{odd}/ratings.parquet"))
     twice = cleaning.clean_ratings(once.select("user_id", "movie_id", "rating", "ts"))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_typed_csv_file_scan(spark):
+    import os
+
+    from ratingflow.sources.storage import fresh_dir
+    from ratingflow.sources.tables import read_csv
+
+    # Made-up CSV file: quoted commas and quotes, a bad id, a short and a long row.
+    folder = fresh_dir(spark, "test-read-csv")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "movies.csv"), "w", encoding="utf-8") as f:
+        f.write('movieId,title,genres\n1,"say ""hi"", ok",Drama\nzz,Bad,Comedy\n3,Short\n4,Long,Action,extra\n0114709,Padded,War\n')
+    got = sorted((tuple(r) for r in read_csv(spark, folder, MOVIES).collect()), key=repr)
+    assert got == sorted(
+        [(1, 'say "hi", ok', "Drama"), (None, "Bad", "Comedy"), (3, "Short", None), (4, "Long", "Action"), (114709, "Padded", "War")],
+        key=repr,
+    )
+
+
+def test_dedupe_keeps_smallest_with_nulls_last(spark):
+    df = spark.createDataFrame([(1, None, "b"), (1, 2, "z"), (1, 2, "a"), (2, None, "x"), (3, 5, "q"), (3, 5, "q")],
+                               "k long, v long, s string")
+    got = sorted(tuple(r) for r in cleaning.dedupe(df, ["k"], ["v"]).collect())
+    assert got == [(1, 2, "a"), (2, None, "x"), (3, 5, "q")]
+    assert cleaning.dedupe(df).count() == 5
+
+
+def test_cached_scope_releases_the_table(spark):
+    from ratingflow.sources.storage import cached
+
+    df = spark.range(10)
+    with cached(df) as t:
+        assert t.is_cached
+    assert not df.is_cached
