@@ -99,19 +99,21 @@ def rating_bucket(rating: str | Column, threshold: float = 4.0) -> Column:
     return F.when(r >= F.lit(threshold), F.lit("positive")).otherwise(F.lit("other"))
 
 
-def _bucket_row(rating, threshold):
-    if rating is None:
-        return "unknown"
-    if rating >= threshold:
-        return "positive"
-    return "other"
-
-
 def rating_bucket_udf(threshold: float = 4.0):
     """Row-at-a-time Python labelling: 'unknown' for null, 'positive' at threshold or
     more, 'other' otherwise (NaN is not >= any number in Python, so it is 'other').
 
-    Kept as the slow path to compare against ``rating_bucket``.
+    Kept as the slow path to compare against ``rating_bucket``: the function still
+    runs once per row in a Python worker, but rows travel in Arrow batches.  It is
+    self-contained, so executors need nothing but the function itself.
     """
     t = float(threshold)
-    return F.udf(lambda r: _bucket_row(r, t), StringType())
+
+    def label(rating):
+        if rating is None:
+            return "unknown"
+        if rating >= t:
+            return "positive"
+        return "other"
+
+    return F.udf(label, StringType(), useArrow=True)

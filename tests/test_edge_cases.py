@@ -125,7 +125,7 @@ def test_native_bucketing_stays_in_the_jvm(spark, capsys):
     native = capsys.readouterr().out
     stats.bucket_counts(df, use_udf=True).explain()
     slow = capsys.readouterr().out
-    assert "BatchEvalPython" not in native and "BatchEvalPython" in slow
+    assert "EvalPython" not in native and "ArrowEvalPython" in slow
 
 
 def test_genre_rank_uses_partial_window_group_limit(spark, capsys):
