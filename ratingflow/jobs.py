@@ -135,6 +135,11 @@ def user_activity_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats.user_activity(_clean(spark, root, "ratings"))
 
 
+def user_rating_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: how far they rate above or below each movie's mean, on average."""
+    return stats.user_rating_bias(_clean(spark, root, "ratings"))
+
+
 def movie_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-movie votes, users, rounded mean, extremes and first/last dates."""
     return stats.movie_rating_stats(_clean(spark, root, "ratings"))

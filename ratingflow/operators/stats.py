@@ -119,6 +119,22 @@ def movie_rating_stats(clean_ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_rating_bias(clean_ratings: DataFrame) -> DataFrame:
+    """Per user: rating_count and the mean of (rating - the movie's mean rating).
+
+    A user's bias is how much they rate above or below each movie's average, a common
+    baseline term in recommenders.  Movie means come from a per-movie aggregate (one
+    row per movie) joined back to the ratings; a hot movie is split by adaptive skew
+    handling if the aggregate is too large to broadcast.
+    """
+    means = clean_ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    joined = enrich(clean_ratings.select("user_id", "movie_id", "rating"), means, "movie_id", "inner")
+    return joined.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rating_count"),
+        F.avg(F.col("rating") - F.col("movie_mean")).alias("bias"),
+    )
+
+
 def movie_genres(clean_movies: DataFrame) -> DataFrame:
     """(movie_id, genre): one row per distinct raw genre token of each clean movie."""
     return clean_movies.select("movie_id", F.explode(distinct_genres("genres")).alias("genre"))
@@ -319,6 +335,13 @@ SELECT c.rating_year, g.genre, count(DISTINCT c.movie_id) AS movie_count, count(
 FROM clean c JOIN movie_genres g USING (movie_id) GROUP BY c.rating_year, g.genre
 """
 
+USER_RATING_BIAS_SQL = f"""
+WITH {_CLEAN},
+means AS (SELECT movie_id, avg(rating) AS movie_mean FROM clean GROUP BY movie_id)
+SELECT c.user_id, count(*) AS rating_count, avg(c.rating - m.movie_mean) AS bias
+FROM clean c JOIN means m USING (movie_id) GROUP BY c.user_id
+"""
+
 USER_GENRE_AFFINITY_SQL = f"""
 WITH {_CLEAN}, {_CLEAN_MOVIES}
 SELECT c.user_id, g.genre, count(*) AS vote_count, count(DISTINCT c.movie_id) AS movie_count,

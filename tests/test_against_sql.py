@@ -21,6 +21,7 @@ CASES = {
     "ratings_per_year": (jobs.ratings_per_year, stats.RATINGS_PER_YEAR_SQL),
     "ratings_per_month": (jobs.ratings_per_month, stats.RATINGS_PER_MONTH_SQL),
     "user_activity_stats": (jobs.user_activity_stats, stats.USER_ACTIVITY_STATS_SQL),
+    "user_rating_bias": (jobs.user_rating_bias, stats.USER_RATING_BIAS_SQL),
     "movie_rating_stats": (jobs.movie_rating_stats, stats.MOVIE_RATING_STATS_SQL),
     "genre_rating_stats": (jobs.genre_rating_stats, stats.GENRE_RATING_STATS_SQL),
     "release_decade_stats": (jobs.release_decade_stats, stats.RELEASE_DECADE_STATS_SQL),
