@@ -411,12 +411,21 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return streaming.read_stream(spark, root, RAW_TABLES[name], file_glob=f"{name}.parquet")
 
 
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table a stream maintains, or an empty one when no batch has written yet."""
+    df = incremental.read_if_exists(spark, path)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    names = schema.fieldNames() if hasattr(schema, "fieldNames") else [c.split()[0] for c in schema.split(",")]
+    return df.select(*names)
+
+
 def stream_ratings_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw ratings into year-partitioned silver; the table once drained."""
     out = fresh_dir(spark, "stream_ratings_to_silver")
     silver = os.path.join(out, "ratings")
     streaming.ratings_to_silver(_stream(spark, root, "ratings"), silver, os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(silver).select(*incremental.RATING_COLUMNS)
+    return _stored(spark, silver, incremental.RATING_SCHEMA)
 
 
 def stream_tags_to_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -424,28 +433,28 @@ def stream_tags_to_silver(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "stream_tags_to_silver")
     silver = os.path.join(out, "tags")
     streaming.tags_to_silver(_stream(spark, root, "tags"), silver, os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(silver).select(*incremental.TAG_COLUMNS)
+    return _stored(spark, silver, incremental.TAG_SCHEMA)
 
 
 def stream_movie_vote_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-movie votes and rounded means kept current from streamed ratings."""
     out = fresh_dir(spark, "stream_movie_vote_stats")
     streaming.movie_vote_stats(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(os.path.join(out, "result"))
+    return _stored(spark, os.path.join(out, "result"), "movie_id bigint, vote_count bigint, avg_rating double")
 
 
 def stream_daily_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clean ratings and distinct users per UTC day from streamed ratings."""
     out = fresh_dir(spark, "stream_daily_rating_counts")
     streaming.daily_rating_counts(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(os.path.join(out, "result"))
+    return _stored(spark, os.path.join(out, "result"), "rating_date date, rating_count bigint, user_count bigint")
 
 
 def stream_top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
     """The top-rated list kept current from streamed ratings."""
     out = fresh_dir(spark, "stream_top_rated_movies")
     streaming.top_rated(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(os.path.join(out, "result"))
+    return _stored(spark, os.path.join(out, "result"), "movie_id bigint, vote_count bigint, avg_rating double")
 
 
 def stream_upload_ratings_parse(spark: SparkSession, root: str) -> DataFrame:

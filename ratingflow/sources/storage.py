@@ -117,7 +117,8 @@ def write_report(df: DataFrame, path: str) -> None:
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report written by ``write_report`` with the given types.
 
-    An empty field reads as null and a quoted empty field ("") as an empty string.
+    An empty field reads as null and a quoted empty field ("") as an empty string;
+    quoted line breaks inside a field are read back as part of it.
     """
     return (
         spark.read.schema(schema)
@@ -128,6 +129,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
