@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ratingflow.operators.cleaning import CLEAN_LINKS_SQL, CLEAN_MOVIES_SQL, CLEAN_RATINGS_SQL
+
 DEFAULT_MAX_DELAY_SECONDS = 7 * 24 * 3600
 
 # Rows per block when numbering a table in stored order; a block is the unit that one
@@ -116,15 +118,8 @@ GROUP BY user_id, movie_id, ts HAVING count(DISTINCT rating) >= 2
 """
 
 
-_CLEAN = """
-clean AS (
-  SELECT user_id, movie_id, min(rating) AS rating, ts FROM ratings
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
-    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
-  GROUP BY user_id, movie_id, ts),
-clean_movies AS (
-  SELECT DISTINCT movie_id FROM movies
-  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL)"""
+_CLEAN = f"""clean AS ({CLEAN_RATINGS_SQL}),
+clean_movies AS (SELECT movie_id FROM ({CLEAN_MOVIES_SQL}))"""
 
 RERATED_PAIRS_SQL = f"""
 WITH {_CLEAN}
@@ -143,7 +138,7 @@ GROUP BY movie_id
 
 LINKS_COVERAGE_SQL = f"""
 WITH {_CLEAN},
-clean_links AS (SELECT DISTINCT movie_id FROM links WHERE movie_id IS NOT NULL)
+clean_links AS (SELECT movie_id FROM ({CLEAN_LINKS_SQL}))
 SELECT movie_id, 'no_link' AS issue FROM clean_movies WHERE movie_id NOT IN (SELECT movie_id FROM clean_links)
 UNION ALL
 SELECT movie_id, 'no_movie' FROM clean_links WHERE movie_id NOT IN (SELECT movie_id FROM clean_movies)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.expressions import decimal_rating, genre_tokens, rounded_mean
+from ratingflow.operators.cleaning import CLEAN_LINKS_SQL, CLEAN_MOVIES_SQL, CLEAN_RATINGS_SQL
 
 DEFAULT_MIN_VOTES = 50
 DEFAULT_PER_GROUP = 3
@@ -143,21 +144,8 @@ def top_per_year(
 
 # Check SQL (DuckDB).  Means are rounded half up from exact decimal sums.
 
-_CLEAN = """
-clean AS (
-  SELECT user_id, movie_id, min(rating) AS rating, ts,
-         CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER) AS rating_year
-  FROM ratings
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
-    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
-  GROUP BY user_id, movie_id, ts)"""
-
-_CLEAN_MOVIES = """
-clean_movies AS (
-  SELECT movie_id, title, genres FROM (
-    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY title, genres) AS rn
-    FROM movies WHERE movie_id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL)
-  WHERE rn = 1)"""
+_CLEAN = f"clean AS ({CLEAN_RATINGS_SQL})"
+_CLEAN_MOVIES = f"clean_movies AS ({CLEAN_MOVIES_SQL})"
 
 # Half-up rounding to 2 places in exact integer arithmetic (values scaled by 10^9).
 _ROUNDED = (
@@ -207,10 +195,7 @@ WHERE position <= 20 ORDER BY position
 
 TOP_RATED_WITH_LINKS_SQL = f"""
 WITH {_CLEAN}, {_CLEAN_MOVIES},
-clean_links AS (
-  SELECT movie_id, imdb_id, tmdb_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY imdb_id NULLS LAST, tmdb_id NULLS LAST) AS rn
-    FROM links WHERE movie_id IS NOT NULL) WHERE rn = 1),
+clean_links AS ({CLEAN_LINKS_SQL}),
 top AS (SELECT movie_id, count(*) AS vote_count, {_ROUNDED} AS avg_rating
         FROM clean GROUP BY movie_id HAVING count(*) >= 50)
 SELECT t.movie_id, m.title, t.vote_count, t.avg_rating, l.imdb_id, l.tmdb_id

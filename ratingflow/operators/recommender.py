@@ -13,6 +13,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.operators.cleaning import CLEAN_RATINGS_SQL
 from ratingflow.operators.ranking import enrich
 from ratingflow.sources.storage import fresh_dir
 
@@ -181,24 +182,16 @@ def baseline_rmse(train: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-TRAIN_TEST_SPLIT_SQL = """
-WITH clean AS (
-  SELECT user_id, movie_id, min(rating) AS rating, ts FROM ratings
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
-    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
-  GROUP BY user_id, movie_id, ts)
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL})
 SELECT user_id, movie_id, ts, rating,
        CASE WHEN ('0x' || substr(md5(concat_ws('|', 42, user_id, movie_id, ts)), 1, 8))::BIGINT % 100 < 80
             THEN 'train' ELSE 'test' END AS side
 FROM clean
 """
 
-ALS_SCORED_PAIRS_SQL = """
-WITH clean AS (
-  SELECT user_id, movie_id, min(rating) AS rating, ts FROM ratings
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
-    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
-  GROUP BY user_id, movie_id, ts),
+ALS_SCORED_PAIRS_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL}),
 split AS (
   SELECT *, ('0x' || substr(md5(concat_ws('|', 42, user_id, movie_id, ts)), 1, 8))::BIGINT % 100 < 80 AS train
   FROM clean)
@@ -208,12 +201,8 @@ WHERE NOT train
   AND movie_id IN (SELECT movie_id FROM split WHERE train)
 """
 
-RMSE_MOVIE_MEAN_BASELINE_SQL = """
-WITH clean AS (
-  SELECT user_id, movie_id, min(rating) AS rating, ts FROM ratings
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
-    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
-  GROUP BY user_id, movie_id, ts),
+RMSE_MOVIE_MEAN_BASELINE_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL}),
 split AS (
   SELECT *, ('0x' || substr(md5(concat_ws('|', 42, user_id, movie_id, ts)), 1, 8))::BIGINT % 100 < 80 AS train
   FROM clean),

@@ -18,6 +18,7 @@ from ratingflow.functions.expressions import (
     release_year,
     rounded_mean,
 )
+from ratingflow.operators.cleaning import CLEAN_MOVIES_SQL, CLEAN_RATINGS_SQL
 from ratingflow.operators.ranking import enrich, rating_stats
 
 
@@ -222,22 +223,8 @@ def genre_cooccurrence(clean_movies: DataFrame) -> DataFrame:
 
 # Check SQL (DuckDB).
 
-_CLEAN = """
-clean AS (
-  SELECT user_id, movie_id, min(rating) AS rating, ts,
-         DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS rating_date,
-         CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER) AS rating_year
-  FROM ratings
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
-    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
-  GROUP BY user_id, movie_id, ts)"""
-
-_CLEAN_MOVIES = """
-clean_movies AS (
-  SELECT movie_id, title, genres FROM (
-    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY title, genres) AS rn
-    FROM movies WHERE movie_id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL)
-  WHERE rn = 1),
+_CLEAN = f"clean AS ({CLEAN_RATINGS_SQL})"
+_CLEAN_MOVIES = f"""clean_movies AS ({CLEAN_MOVIES_SQL}),
 movie_genres AS (
   SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM clean_movies)"""
 

@@ -225,13 +225,7 @@ def silver_year_slice_counts(spark: SparkSession, silver: str, year: int = 2018)
 
 # Check SQL (DuckDB) for what the flows read back.
 
-_CLEAN_RATINGS = """
-  SELECT user_id, movie_id, min(rating) AS rating, ts,
-         CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER) AS rating_year
-  FROM ratings
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
-    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
-  GROUP BY user_id, movie_id, ts"""
+_CLEAN_RATINGS = cleaning.CLEAN_RATINGS_SQL
 
 _CLEAN_TAG_YEARS = """
   SELECT CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS tag_year FROM (
@@ -247,17 +241,13 @@ FROM ({_CLEAN_RATINGS})
 WRITE_SILVER_SQL = f"""
 SELECT 'ratings' AS table_name, rating_year AS year, count(*) AS row_count FROM ({_CLEAN_RATINGS}) GROUP BY 2
 UNION ALL SELECT 'tags', tag_year, count(*) FROM ({_CLEAN_TAG_YEARS}) GROUP BY 2
-UNION ALL SELECT 'movies', CAST(NULL AS INTEGER), count(DISTINCT movie_id) FROM movies
-  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL
-UNION ALL SELECT 'links', CAST(NULL AS INTEGER), count(DISTINCT movie_id) FROM links WHERE movie_id IS NOT NULL
+UNION ALL SELECT 'movies', CAST(NULL AS INTEGER), count(*) FROM ({cleaning.CLEAN_MOVIES_SQL})
+UNION ALL SELECT 'links', CAST(NULL AS INTEGER), count(*) FROM ({cleaning.CLEAN_LINKS_SQL})
 """
 
 GOLD_REPORT_COUNTS_SQL = f"""
 WITH clean AS ({_CLEAN_RATINGS}),
-cm AS (SELECT movie_id, min(title) AS title, arg_min(genres, title) AS genres FROM (
-         SELECT movie_id, title, genres, row_number() OVER (PARTITION BY movie_id ORDER BY title, genres) AS rn
-         FROM movies WHERE movie_id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL) WHERE rn = 1
-       GROUP BY movie_id),
+cm AS ({cleaning.CLEAN_MOVIES_SQL}),
 top AS (SELECT movie_id FROM clean GROUP BY movie_id HAVING count(*) >= 50),
 titled AS (SELECT t.movie_id, c.genres FROM top t JOIN cm c USING (movie_id)),
 cats AS (SELECT unnest(string_split(genres, '|')) AS category FROM titled)
