@@ -344,3 +344,22 @@ def test_ratings_upsert_from_uploads(spark, odd, raw, clean):
         d = (EPOCH + dt.timedelta(seconds=int(ts))).date()
         want.append((u, m, rt, ts, d, d.year, src))
     assert rows(jobs.ratings_upsert_from_uploads(spark, odd).collect()) == rows(want)
+
+
+def test_late_rating_audit_over_a_multi_file_table(spark, odd):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from ratingflow.sources.storage import fresh_dir
+
+    # The same rows stored as four files, named in arrival order.
+    root = fresh_dir(spark, "test-multifile")
+    folder = os.path.join(root, "ratings.parquet")
+    os.makedirs(folder)
+    table = pq.read_table(f"{odd}/ratings.parquet")
+    size = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:05d}.parquet"))
+    single = rows(jobs.late_rating_audit(spark, odd).collect())
+    assert rows(jobs.late_rating_audit(spark, root).collect()) == single
