@@ -258,12 +258,12 @@ def tags_with_ratings(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_raters_per_movie(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++)."""
+    """Estimated distinct raters per movie (HLL sketches)."""
     return approx.approx_distinct_users(_clean(spark, root, "ratings"), "movie_id")
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct rating users per UTC day (HyperLogLog++)."""
+    """Estimated distinct rating users per UTC day (HLL sketches)."""
     return approx.approx_distinct_users(_clean(spark, root, "ratings"), "rating_date")
 
 
