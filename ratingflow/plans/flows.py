@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from ratingflow.operators import cleaning, ranking, recommender
 from ratingflow.sources.schemas import CORE_TABLES
 from ratingflow.sources.storage import cached, read_report, write_report, write_table
-from ratingflow.sources.tables import read_raw, read_table
+from ratingflow.sources.tables import read_raw, read_raw_csv, read_table
 
 SILVER_PARTITIONS = {"ratings": "rating_year", "tags": "tag_year"}
 # Key columns that spread one busy year over many write tasks.
@@ -48,8 +48,11 @@ REPORT_SCHEMAS = {
 }
 
 
-def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four raw tables, each checked against its declared schema."""
+def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The four raw tables: Parquet checked against the declared schemas, or CSV files
+    with a header typed by them (``fmt="csv"``, reading ``<root>/<name>.csv``)."""
+    if fmt == "csv":
+        return {name: read_raw_csv(spark, root, name) for name in CORE_TABLES}
     return {name: read_raw(spark, root, name) for name in CORE_TABLES}
 
 
@@ -84,13 +87,13 @@ def silver_summary(spark: SparkSession, silver: str, tables=CORE_TABLES) -> Data
     return out
 
 
-def bronze_to_silver(spark: SparkSession, root: str, silver: str) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, root: str, silver: str, fmt: str = "parquet") -> DataFrame:
     """Read, clean and write the four tables; return the audit as read back.
 
     Returned rows: (table_name, rows_before, rows_after) where rows_after counts the
-    stored silver table.
+    stored silver table.  ``fmt`` is the raw format, 'parquet' or 'csv'.
     """
-    raw = read_raw_tables(spark, root)
+    raw = read_raw_tables(spark, root, fmt)
     write_silver(cleaning.clean_all(raw), silver)
     stored = {name: read_silver(spark, silver, name) for name in CORE_TABLES}
     return cleaning.cleaning_audit(raw, stored)
@@ -199,14 +202,14 @@ def silver_to_recommendations(spark: SparkSession, silver: str, out: str, k: int
     )
 
 
-def full_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
     """Run every flow from raw tables to silver, gold and recommendations.
 
     Returns the genre report as read back from its CSV file.
     """
     silver = os.path.join(out, "silver")
     gold = os.path.join(out, "gold")
-    bronze_to_silver(spark, root, silver).collect()
+    bronze_to_silver(spark, root, silver, fmt).collect()
     silver_to_gold(spark, silver, gold).collect()
     silver_to_recommendations(spark, silver, os.path.join(out, "recommendations"))
     return read_gold_report(spark, gold, "top_movies_by_genre")

@@ -105,6 +105,22 @@ _CSV_WRITE = {
 }
 
 
+# Reading back: an unquoted empty field is null and a quoted empty field ("") an empty
+# string.  Spark turns every field equal to ``nullValue`` into null, and its default
+# (the empty string) would also null the quoted empty strings, so the null token is a
+# NUL character that text fields do not contain.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "multiLine": "true",
+}
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Write ``df`` as a single UTF-8 CSV file with a header, keeping its row order.
 
@@ -120,16 +136,4 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     An empty field reads as null and a quoted empty field ("") as an empty string;
     quoted line breaks inside a field are read back as part of it.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("mode", "FAILFAST").csv(path)

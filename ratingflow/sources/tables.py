@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingflow.sources.schemas import RAW_TABLES
+from ratingflow.sources.storage import CSV_READ_OPTIONS
 
 
 class SchemaMismatch(ValueError):
@@ -47,15 +48,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, escape: str = '
     """Typed CSV scan with a header row, binding columns by position.
 
     Unparsable or missing fields become null and extra fields are dropped.  The escape
-    character defaults to the standard doubled quote.
+    character defaults to the standard doubled quote; an empty field is null, a quoted
+    empty field ("") an empty string, and text keeps its outer spaces and quoted line
+    breaks.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("escape", escape)
-        .csv(path)
-    )
+    options = dict(CSV_READ_OPTIONS, escape=escape, mode="PERMISSIVE")
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
+def read_raw_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Raw table ``name`` from ``<root>/<name>.csv`` (a file or a folder of files),
+    typed by its declared schema."""
+    return read_csv(spark, os.path.join(root, f"{name}.csv"), RAW_TABLES[name])
 
 
 def read_table(spark: SparkSession, path: str, partition: dict[str, object] | None = None) -> DataFrame:

@@ -100,3 +100,20 @@ def test_silver_to_recommendations(spark, sf001):
     for r in details:
         per_user[r.user_id] = per_user.get(r.user_id, 0) + 1
     assert users and set(per_user.values()) <= {3}
+
+
+def test_bronze_to_silver_from_csv_files(spark, odd):
+    from ratingflow.sources.schemas import CORE_TABLES
+    from ratingflow.sources.storage import write_report
+
+    # The odd-rows tables exported as CSV drops, then loaded through the CSV reader.
+    drops = fresh_dir(spark, "test-csv-drops")
+    for name in CORE_TABLES:
+        write_report(spark.read.parquet(f"{odd}/{name}.parquet"), os.path.join(drops, f"{name}.csv"))
+    out = fresh_dir(spark, "test-csv-silver")
+    from_csv = rows(flows.bronze_to_silver(spark, drops, os.path.join(out, "a"), fmt="csv").collect())
+    from_parquet = rows(flows.bronze_to_silver(spark, odd, os.path.join(out, "b")).collect())
+    assert from_csv == from_parquet
+    a = spark.read.parquet(os.path.join(out, "a", "movies")).collect()
+    b = spark.read.parquet(os.path.join(out, "b", "movies")).collect()
+    assert rows(a) == rows(b)
