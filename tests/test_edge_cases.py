@@ -223,3 +223,27 @@ def test_cached_scope_releases_the_table(spark):
     with cached(df) as t:
         assert t.is_cached
     assert not df.is_cached
+
+
+def test_catalog_join_broadcasts_only_under_the_size_limit(spark, odd, capsys):
+    from ratingflow import jobs
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    try:
+        small = jobs.top_rated_with_titles(spark, odd)
+        capsys.readouterr()
+        small.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        expected = [tuple(r) for r in small.collect()]
+        spark.conf.set(key, "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        big = jobs.top_rated_with_titles(spark, odd)
+        capsys.readouterr()
+        big.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert [tuple(r) for r in big.collect()] == expected
+    finally:
+        spark.conf.set(key, old)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
