@@ -247,3 +247,15 @@ def test_catalog_join_broadcasts_only_under_the_size_limit(spark, odd, capsys):
     finally:
         spark.conf.set(key, old)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_filters_and_columns_reach_the_scan(spark, odd, capsys):
+    from ratingflow import jobs
+
+    capsys.readouterr()
+    jobs.rating_buckets(spark, odd).explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<rating:double>" in plan
+    jobs.clean_ratings(spark, odd).explain()
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,0.5), LessThanOrEqual(rating,5.0)" in plan
