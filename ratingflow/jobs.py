@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratingflow.operators import approx, audits, cleaning, merge, ranking, recommender, stats, tags
 from ratingflow.plans import flows
@@ -18,7 +19,7 @@ from ratingflow.sources import uploads
 from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES
 from ratingflow.streaming import incremental
 from ratingflow.streaming import jobs as streaming
-from ratingflow.sources.storage import cached, fresh_dir, write_table
+from ratingflow.sources.storage import cached, fresh_dir, typed, write_table
 from ratingflow.sources.tables import read_raw
 
 
@@ -411,13 +412,13 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return streaming.read_stream(spark, root, RAW_TABLES[name], file_glob=f"{name}.parquet")
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table a stream maintains, or an empty one when no batch has written yet."""
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table a stream maintains, in the given schema (partition columns cast to their
+    declared types), or an empty one when no batch has written yet."""
     df = incremental.read_if_exists(spark, path)
     if df is None:
         return spark.createDataFrame([], schema)
-    names = schema.fieldNames() if hasattr(schema, "fieldNames") else [c.split()[0] for c in schema.split(",")]
-    return df.select(*names)
+    return typed(df, schema)
 
 
 def stream_ratings_to_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -440,21 +441,21 @@ def stream_movie_vote_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-movie votes and rounded means kept current from streamed ratings."""
     out = fresh_dir(spark, "stream_movie_vote_stats")
     streaming.movie_vote_stats(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
-    return _stored(spark, os.path.join(out, "result"), "movie_id bigint, vote_count bigint, avg_rating double")
+    return _stored(spark, os.path.join(out, "result"), incremental.VOTE_SCHEMA)
 
 
 def stream_daily_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clean ratings and distinct users per UTC day from streamed ratings."""
     out = fresh_dir(spark, "stream_daily_rating_counts")
     streaming.daily_rating_counts(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
-    return _stored(spark, os.path.join(out, "result"), "rating_date date, rating_count bigint, user_count bigint")
+    return _stored(spark, os.path.join(out, "result"), incremental.DAILY_SCHEMA)
 
 
 def stream_top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
     """The top-rated list kept current from streamed ratings."""
     out = fresh_dir(spark, "stream_top_rated_movies")
     streaming.top_rated(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
-    return _stored(spark, os.path.join(out, "result"), "movie_id bigint, vote_count bigint, avg_rating double")
+    return _stored(spark, os.path.join(out, "result"), incremental.VOTE_SCHEMA)
 
 
 def stream_upload_ratings_parse(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -45,6 +46,15 @@ def cluster_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[s
     return df.repartitionByRange(*partition_by, *cluster_by)
 
 
+def typed(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` projected onto ``schema``, casting each column.
+
+    Partition columns read back with inferred types, and a session may turn that
+    inference off; projecting through the schema keeps results typed either way.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Materialise ``df`` once for several analyses, and release it on exit.
