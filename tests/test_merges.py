@@ -44,3 +44,18 @@ def test_catalog_upsert_rerun_gives_the_same_catalog(spark, odd):
     second = rows(merge.upsert_catalog(spark, path, parsed).collect())
     assert first == second
     assert merge.current_generation(spark, path) == 2
+
+
+def test_read_back_types_do_not_depend_on_partition_type_inference(spark, sf001):
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    spark.conf.set(key, "false")
+    try:
+        catalog = jobs.movie_catalog_upsert(spark, sf001)
+        assert catalog.schema["movie_id"].dataType.simpleString() == "bigint"
+        merged = jobs.ratings_upsert_from_uploads(spark, sf001)
+        assert merged.schema["rating_year"].dataType.simpleString() == "int"
+        streamed = jobs.stream_ratings_to_silver(spark, sf001)
+        assert streamed.schema["rating_year"].dataType.simpleString() == "int"
+        assert streamed.count() == jobs.clean_ratings(spark, sf001).count()
+    finally:
+        spark.conf.unset(key)
