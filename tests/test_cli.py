@@ -27,3 +27,10 @@ def test_stream_command_drains_the_source(spark, sf001):
     assert main(["stream", "ratings_to_silver", "--source", src, "--out", out, "--checkpoint", ckpt], spark) == 0
     got = spark.read.parquet(out).select("user_id", "movie_id", "rating", "ts", "rating_date", "rating_year")
     assert rows(got.collect()) == rows(jobs.clean_ratings(spark, sf001).collect())
+
+
+def test_flow_command_writes_silver(spark, sf001):
+    out = os.path.join(fresh_dir(spark, "test-cli-flow"), "silver")
+    assert main(["flow", "bronze_to_silver", "--root", sf001, "--out", out], spark) == 0
+    stored = spark.read.parquet(os.path.join(out, "ratings")).count()
+    assert stored == jobs.clean_ratings(spark, sf001).count()

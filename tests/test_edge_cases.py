@@ -259,3 +259,18 @@ def test_filters_and_columns_reach_the_scan(spark, odd, capsys):
     jobs.clean_ratings(spark, odd).explain()
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,0.5), LessThanOrEqual(rating,5.0)" in plan
+
+
+@pytest.mark.parametrize("name", ["top_rated_movies", "top_rated_with_titles", "top_rated_with_links", "top_rated_preview"])
+def test_rankings_come_in_ranking_order(spark, odd, name):
+    from ratingflow import jobs
+
+    got = [(-r.avg_rating, -r.vote_count, r.movie_id) for r in getattr(jobs, name)(spark, odd).collect()]
+    assert got and got == sorted(got)
+
+
+def test_genre_report_order(spark, odd):
+    from ratingflow import jobs
+
+    got = [(r.category, r.category_rank) for r in jobs.top_movies_by_genre(spark, odd).collect()]
+    assert got == sorted(got)
