@@ -80,7 +80,8 @@ def with_stored_position(df: DataFrame) -> DataFrame:
     """
     src = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     sizes = src.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per file: a running sum over the file list gives each file's offset.
+    # One row per input file: a running sum over the (small, ordered) file list gives
+    # each file's offset, and that list is what gets broadcast.
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     return src.join(F.broadcast(offsets), "_file").withColumn("row_position", F.col("_offset") + F.col("_row"))
@@ -99,6 +100,7 @@ def late_rating_audit(ratings: DataFrame, max_delay_seconds: int = DEFAULT_MAX_D
     pos = with_stored_position(ratings).select("row_position", "user_id", "movie_id", "ts")
     pos = pos.withColumn("_block", F.floor(F.col("row_position") / ORDER_BLOCK_ROWS))
     blocks = pos.groupBy("_block").agg(F.max("ts").alias("_block_max"))
+    # One row per block of ORDER_BLOCK_ROWS rows, so this ordered window is small.
     wb = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before_block = blocks.select("_block", F.max("_block_max").over(wb).alias("_before_block"))
     within = Window.partitionBy("_block").orderBy("row_position").rowsBetween(Window.unboundedPreceding, -1)
