@@ -32,15 +32,20 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), "ratingflow", f"{label}-{uuid.uuid4().hex}")
 
 
-def cluster_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str]) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None) -> DataFrame:
     """Range-partition rows by the partition columns, then ``cluster_by`` columns.
 
     Each write task then holds one contiguous slice of (partition value, key) space,
     so it writes one or two folders, while a large partition value (a busy year) is
     still split over many tasks by the key columns.  Range bounds come from a sample,
     and the number of ranges follows ``spark.sql.shuffle.partitions`` (coalesced
-    adaptively when small).
+    adaptively when small).  ``cluster_by=None`` keeps the input's own partitioning
+    (no shuffle): right when the rows come from a scan of the same partitioned table,
+    whose tasks each hold one partition value already.  Clustering by the partition
+    columns alone is refused, since it would send a whole busy year to one task.
     """
+    if cluster_by is None:
+        return df
     if not cluster_by:
         raise ValueError("partitioned writes need key columns to spread a large partition over tasks")
     return df.repartitionByRange(*partition_by, *cluster_by)
@@ -85,7 +90,16 @@ def write_table(
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str]) -> None:
+def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Add ``df``'s rows to the partitioned table at ``path`` as new files.
+
+    The files become visible when the write job commits, so a failed append leaves
+    nothing behind.
+    """
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
     Other partitions are left untouched (dynamic partition overwrite).  New
