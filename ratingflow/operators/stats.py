@@ -22,6 +22,20 @@ from ratingflow.operators.cleaning import CLEAN_MOVIES_SQL, CLEAN_RATINGS_SQL
 from ratingflow.operators.ranking import enrich, rating_stats
 
 
+def summarize(df: DataFrame, col: str) -> DataFrame:
+    """One typed row profiling a numeric column: count, mean, sample standard
+    deviation, min and max over its non-null, non-NaN values."""
+    c = F.col(col)
+    value = F.when(~F.isnan(c), c)
+    return df.agg(
+        F.count(value).alias("count"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("stddev"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+
+
 def raw_rating_profile(ratings: DataFrame) -> DataFrame:
     """One row profiling the raw rating column.
 

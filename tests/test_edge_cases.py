@@ -274,3 +274,10 @@ def test_genre_report_order(spark, odd):
 
     got = [(r.category, r.category_rank) for r in jobs.top_movies_by_genre(spark, odd).collect()]
     assert got == sorted(got)
+
+
+def test_summarize_profiles_a_numeric_column(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,), (NAN,)], "x double")
+    r = stats.summarize(df, "x").first()
+    assert (r["count"], r["mean"], r["min"], r["max"]) == (3, 2.0, 1.0, 3.0)
+    assert r["stddev"] == pytest.approx(1.0)
