@@ -48,6 +48,7 @@ SIBLINGS = {
 }
 ARTICLE = ("article", "main")
 CONTAINERS = frozenset("article main section div td body html".split())
+NAME = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 
 SMOOTHING = np.array([0.06, 0.24, 0.4, 0.24, 0.06])
@@ -62,7 +63,6 @@ class Element:
     parent: Element | None
     beside: bool
     path: str = ""
-    depth: int = 0
 
     def ancestors(self) -> list[Element]:
         found: list[Element] = [self]
@@ -123,20 +123,16 @@ class PageParser(HTMLParser):
                 self._close_nearest({"head"}, set())
         if tag in VOID:
             return
-        given = {k: v or "" for k, v in attrs}
-        names = re.findall(r"[a-z]+", " ".join(given.get(k, "") for k in ("class", "id", "role")).lower())
         parent = self.open[-1]
-        inside = any(e.tag in ARTICLE for e in self.open)
-        beside = (
-            parent.beside
-            or tag in DROPPED
-            or (tag == "header" and not inside)
-            or "hidden" in given
-            or (tag not in ("html", "body", *ARTICLE) and not BESIDE.isdisjoint(names))
-            or (tag == "article" and not BESIDE.isdisjoint(names))
-        )
+        beside, names = parent.beside or tag in DROPPED, []
+        if attrs and not beside:
+            given = dict(attrs)
+            names = NAME.findall(" ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
+            beside = "hidden" in given or (tag not in ("html", "body", "main") and not BESIDE.isdisjoint(names))
+        if tag == "header" and not beside:
+            beside = not any(e.tag in ARTICLE for e in self.open)
         path = parent.path if tag in INLINE else f"{parent.path}/{'.'.join([tag, *names[:1]])}"
-        self.open.append(Element(tag, parent, beside, path, parent.depth + 1))
+        self.open.append(Element(tag, parent, beside, path))
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
@@ -181,7 +177,8 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
 def article_root(blocks: list[Block]) -> Element:
     """The element that holds all content nodes: an article or main part if these stand in one."""
     scores = path_scores(blocks)
-    content = [b.element.ancestors() for b, s in zip(blocks, scores, strict=True) if s >= THRESHOLD * scores.std()]
+    least = THRESHOLD * scores.std()
+    content = [b.element.ancestors() for b, s in zip(blocks, scores, strict=True) if s >= least]
     shared = [same[0] for same in zip(*content, strict=False) if all(e is same[0] for e in same)]
     for tag in ARTICLE:
         if found := [e for e in shared if e.tag == tag]:
