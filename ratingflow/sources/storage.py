@@ -8,6 +8,8 @@ each run in a fresh sub-folder, so that concurrent or repeated runs never collid
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,10 +22,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Where it is unset, a local session gets a temporary folder for as long as it lives; a
+    cluster has no folder that all machines share, so there it is an error.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set: jobs need a shared folder to write to")
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set: jobs need a shared folder to write to")
+        root = tempfile.mkdtemp(prefix="ratingflow-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
 
