@@ -17,13 +17,6 @@ SECONDS_PER_DAY = 86400
 # nine decimal places hold every value a rating is written with.
 RATING_DECIMAL = "decimal(18,9)"
 
-# Characters that Unicode treats as case-ignorable around a word-final capital sigma
-# (combining marks, format characters, modifier letters and symbols, and the
-# apostrophe, full stop, colon and middle dot).
-_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:·’]"
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_FINAL_SIGMA = rf"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})Σ(?!{_CASE_IGNORABLE}*{_CASED})"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -64,10 +57,9 @@ def rounded_mean(decimal_sum: str, count: str) -> Column:
 def lower_full(text: str | Column) -> Column:
     """Lower case by the Unicode default full case mapping, without locale.
 
-    Spark's ``lower`` maps code points one by one; the only context-dependent rule of
-    the default mapping, a word-final capital sigma becoming 'ς', is applied first.
+    This includes the word-final capital sigma, which becomes 'ς'.
     """
-    return F.lower(F.regexp_replace(_col(text), _FINAL_SIGMA, "ς"))
+    return F.lower(_col(text))
 
 
 def genre_tokens(genres: str | Column) -> Column:

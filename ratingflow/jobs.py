@@ -409,7 +409,8 @@ def ratings_upsert_from_uploads(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return streaming.read_stream(spark, root, RAW_TABLES[name], file_glob=f"{name}.parquet")
+    # A pattern for the table's own path: it takes in a single file as well as a folder of part files.
+    return streaming.read_stream(spark, os.path.join(root, f"{name}.parque[t]"), RAW_TABLES[name])
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -455,11 +456,12 @@ def stream_top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
     """The top-rated list kept current from streamed ratings."""
     out = fresh_dir(spark, "stream_top_rated_movies")
     streaming.top_rated(_stream(spark, root, "ratings"), out, os.path.join(out, "_checkpoint"))
-    return _stored(spark, os.path.join(out, "result"), incremental.VOTE_SCHEMA)
+    return _stored(spark, os.path.join(out, "result"), incremental.VOTE_SCHEMA).orderBy(*ranking.rank_order())
 
 
 def stream_upload_ratings_parse(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows parsed from streamed rating upload lines (bad lines quarantined)."""
     out = fresh_dir(spark, "stream_upload_ratings_parse")
     streaming.upload_ratings_parse(_stream(spark, root, "csv_lines"), out, os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(os.path.join(out, "parsed")).drop("batch_id")
+    schema = uploads.ratings_typed_scan(_raw(spark, root, "csv_lines")).schema
+    return _stored(spark, os.path.join(out, "parsed"), schema)

@@ -81,10 +81,10 @@ def with_stored_position(df: DataFrame) -> DataFrame:
     src = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     sizes = src.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     # One row per input file: a running sum over the (small, ordered) file list gives
-    # each file's offset, and that list is what gets broadcast.
+    # each file's offset; Spark broadcasts that list if it is small enough.
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return src.join(F.broadcast(offsets), "_file").withColumn("row_position", F.col("_offset") + F.col("_row"))
+    return src.join(offsets, "_file").withColumn("row_position", F.col("_offset") + F.col("_row"))
 
 
 def late_rating_audit(ratings: DataFrame, max_delay_seconds: int = DEFAULT_MAX_DELAY_SECONDS) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.cleaning import CLEAN_RATINGS_SQL
@@ -23,13 +23,17 @@ DEFAULT_TRAIN_PERCENT = 80
 
 @dataclass(frozen=True)
 class AlsParams:
-    """Explicit-feedback ALS settings (the published defaults)."""
+    """Explicit-feedback ALS settings.
+
+    ``blocks`` is how many parts users, and movies, are dealt into: as many tasks share the fit.
+    """
 
     rank: int = 10
     max_iter: int = 5
     reg_param: float = 0.1
     nonnegative: bool = True
     seed: int = DEFAULT_SEED
+    blocks: int = 10
 
 
 def split_side(seed: int = DEFAULT_SEED, train_percent: int = DEFAULT_TRAIN_PERCENT):
@@ -74,10 +78,15 @@ def scored_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _als_input(df: DataFrame) -> DataFrame:
-    # ALS takes 32-bit ids; ids are positive and below 2^31.
+    # ALS takes 32-bit ids.  A larger one would wrap to another user's, so it stops the job.
+    def narrow(name: str) -> Column:
+        fits = F.col(name).isNull() | F.col(name).between(-(2**31), 2**31 - 1)
+        error = F.raise_error(F.lit(f"{name} does not fit into 32 bits, which ALS needs"))
+        return F.when(fits, F.col(name)).otherwise(error.cast("long")).cast("int").alias(name)
+
     return df.select(
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
+        narrow("user_id"),
+        narrow("movie_id"),
         F.col("rating").cast("float").alias("rating"),
     )
 
@@ -109,6 +118,8 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams(), materialized: boo
         regParam=params.reg_param,
         nonnegative=params.nonnegative,
         seed=params.seed,
+        numUserBlocks=params.blocks,
+        numItemBlocks=params.blocks,
         coldStartStrategy="drop",
     )
     data = _als_input(train)
@@ -161,9 +172,12 @@ def recommendation_details(recs: DataFrame, clean_movies: DataFrame, max_user_id
         F.round(F.col("rec.rating"), 2).cast("float").alias("score"),
     )
     titled = enrich(rows, clean_movies.select("movie_id", "title", "genres"), "movie_id", "left")
-    return titled.select("user_id", "movie_id", "title", "genres", "score").orderBy(
-        F.col("user_id"), F.col("score").desc(), F.col("movie_id")
-    )
+    return titled.select("user_id", "movie_id", "title", "genres", "score").orderBy(*details_order())
+
+
+def details_order() -> list[Column]:
+    """Order of readable recommendations: by user, the highest score first, then by movie."""
+    return [F.col("user_id"), F.col("score").desc(), F.col("movie_id")]
 
 
 def baseline_rmse(train: DataFrame, scored: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ratingflow.operators import cleaning, ranking, recommender
-from ratingflow.sources.schemas import CORE_TABLES
+from ratingflow.sources.schemas import CORE_TABLES, SILVER_TABLES
 from ratingflow.sources.storage import cached, read_report, write_report, write_table
 from ratingflow.sources.tables import read_raw, read_raw_csv, read_table
 
@@ -67,7 +67,7 @@ def write_silver(clean: dict[str, DataFrame], silver: str) -> None:
 
 
 def read_silver(spark: SparkSession, silver: str, name: str, partition: dict | None = None) -> DataFrame:
-    return read_table(spark, os.path.join(silver, name), partition)
+    return read_table(spark, os.path.join(silver, name), partition, SILVER_TABLES[name])
 
 
 def silver_summary(spark: SparkSession, silver: str, tables=CORE_TABLES) -> DataFrame:
@@ -194,7 +194,7 @@ def silver_to_recommendations(spark: SparkSession, silver: str, out: str, k: int
     details = recommender.recommendation_details(recommender.recommend(ev.model, k), movies)
     write_table(details, os.path.join(out, "recommendations"))
     return RecommenderRun(
-        details=spark.read.parquet(os.path.join(out, "recommendations")),
+        details=spark.read.parquet(os.path.join(out, "recommendations")).orderBy(*recommender.details_order()),
         rmse=ev.rmse,
         train_rows=ev.train_rows,
         test_rows=ev.test_rows,

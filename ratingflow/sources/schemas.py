@@ -3,7 +3,16 @@
 Ids are ``long`` (positive and below 2^31 where present), times are epoch seconds.
 """
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -26,5 +35,15 @@ RAW_TABLES: dict[str, StructType] = {
     "csv_lines": CSV_LINES,
 }
 
+# Cleaned tables as stored; the last column of ratings and tags is their partition.
+CLEAN_RATINGS = _schema(*((f.name, f.dataType) for f in RATINGS), ("rating_date", DateType()), ("rating_year", IntegerType()))
+CLEAN_TAGS = _schema(
+    *((f.name, f.dataType) for f in TAGS),
+    ("tag_clean", StringType()),
+    ("tag_time", TimestampNTZType()),
+    ("tag_year", IntegerType()),
+)
+SILVER_TABLES: dict[str, StructType] = {"movies": MOVIES, "ratings": CLEAN_RATINGS, "tags": CLEAN_TAGS, "links": LINKS}
+
 # Table order used by the counts and the cleaning audit.
 CORE_TABLES = ("movies", "ratings", "tags", "links")

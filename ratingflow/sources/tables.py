@@ -62,13 +62,16 @@ def read_raw_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_csv(spark, os.path.join(root, f"{name}.csv"), RAW_TABLES[name])
 
 
-def read_table(spark: SparkSession, path: str, partition: dict[str, object] | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, partition: dict[str, object] | None = None, schema: StructType | None = None
+) -> DataFrame:
     """Read a stored Parquet table; partition columns come from folder names.
 
     ``partition`` restricts the scan to matching partition values, which Spark turns
-    into ``PartitionFilters`` so that only those folders are listed and read.
+    into ``PartitionFilters`` so that only those folders are listed and read.  With a
+    ``schema``, a table stored without any rows reads as an empty one.
     """
-    df = spark.read.parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     for col, value in (partition or {}).items():
         df = df.where(F.col(col) == F.lit(value))
     return df
