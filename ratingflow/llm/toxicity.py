@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from dataclasses import dataclass, field
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.common import map_columns, stored, whole_text
+from ratingflow.llm.near_dedup import shingles
 
 # Letters of other scripts, digits and signs that are written for Latin letters, and these letters.
 LOOKALIKES = "авеікмнорсстухѕјԁһԛԝ" + "αβεικνορτυχ" + "ıɑɡ" + "013457@$"
@@ -110,7 +111,7 @@ def fit(sample: DataFrame, min_share: float = 0.01, min_weight: float = 4.0) ->
 
     A word beginning is listed if it occurs in at least ``min_share`` of the toxic texts
     and its log odds are ``min_weight`` or more.  Copies of a text count once: texts with
-    the same smallest hash among their long words are taken for copies.  Without toxic
+    the same smallest hash of three words in a row are taken for copies.  Without toxic
     texts the model is empty and scores everything 0.
     """
     sample = stored(sample.select(whole_text().alias("text"), F.col("toxic").cast("int").alias("toxic")), "toxicity-sample")
@@ -119,8 +120,8 @@ def fit(sample: DataFrame, min_share: float = 0.01, min_weight: float = 4.0) ->
         out = []
         for text, label in zip(texts, toxic, strict=True):
             distinct = set(re.findall(r"[^\W\d_]{4,}", fold(text)))
-            sketch = min((zlib.crc32(w.encode()) for w in distinct if len(w) > 7), default=zlib.crc32(text.encode()))
-            out += [(w, label, sketch) for w in distinct]
+            sketch = shingles(text, 3).view(np.int64)[:1].tolist()
+            out += [(w, label, *sketch) for w in distinct]
         return list(zip(*out, strict=True)) or [[], [], []]
 
     seen = map_columns(sample, lambda: words, "word string, toxic int, sketch long")
