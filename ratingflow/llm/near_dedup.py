@@ -8,7 +8,8 @@ are confirmed on the full sets.
 A bucket is never compared pair by pair, however many copies it holds.  Its members are
 compared with two of them: the one that meets the most others in all its buckets, which
 lies in the middle of a group of copies, and one by chance, so that a document meets other
-partners in each of its buckets.  Links lead on, so a group hangs together.
+partners in each of its buckets.  Links lead on, so a group hangs together.  Documents that
+are still apart from most of a bucket meet further partners, until that links nothing more.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ratingflow.llm.common import map_columns, stored, whole_text
 from ratingflow.llm.graph import connected_components
 
 ROWS = 5  # sketch coordinates in a band
+PARTNERS = 16  # further members of a bucket that a document meets in a turn
 MISS = 1e-6  # chance that two documents just similar enough meet in no bucket
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64(2**64 - 1)
@@ -85,21 +87,59 @@ def similar(items: bytes, others: bytes, percent: int) -> bool:
     return bool(100 * shared >= percent * (a.size + b.size - shared))
 
 
-def _links(texts: DataFrame, buckets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links (``a``, ``b``) between documents that share a bucket (``key``, ``id``)."""
-    sizes = stored(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
-    members = stored(buckets.join(sizes, "key"), "buckets")
+def _bucket_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of every member of a bucket (``key``, ``id``, ``n`` members) with the bucket's two pivots."""
     weights = stored(members.groupBy("id").agg(F.sum("n").alias("weight")), "weights")
-    ranked = members.drop("n").join(weights, "id")
     pivots = stored(
-        ranked.groupBy("key").agg(
+        members.join(weights, "id")
+        .groupBy("key")
+        .agg(
             F.array_distinct(
                 F.array(F.max_by("id", F.struct("weight", "id")), F.max_by("id", F.struct(F.xxhash64("key", "id"), "id")))
             ).alias("pivots")
         ),
         "pivots",
     )
-    pairs = members.join(pivots, "key").select("id", F.explode("pivots").alias("pivot")).where("id <> pivot")
+    return members.join(pivots, "key").select("id", F.explode("pivots").alias("pivot")).where("id <> pivot")
+
+
+def _stray_pairs(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """More pairs for members that aren't linked with most of their bucket, each turn with other partners.
+
+    Buckets of up to three members are left out: two pivots have met everyone there.
+    """
+    placed = stored(
+        members.where("n > 3")
+        .join(components, "id", "left")
+        .select("key", "id", F.coalesce("component", "id").alias("component")),
+        "placed",
+    )
+    picks = {f"pick{i}": F.xxhash64(F.lit(turn), F.lit(i), "key", "id") for i in range(PARTNERS)}
+    # Counted by component first, so that a bucket of very many members is no bottleneck.
+    parts = placed.groupBy("key", "component").agg(
+        F.count("*").alias("size"), *[F.max(F.struct(chance.alias("chance"), "id", "component")).alias(name) for name, chance in picks.items()]
+    )
+    partners = stored(
+        parts.groupBy("key")
+        .agg(
+            F.count("*").alias("parts"),
+            F.max(F.struct("size", "component"))["component"].alias("main"),
+            F.array(*[F.max(name) for name in picks]).alias("partners"),
+        )
+        .where("parts > 1")
+        .drop("parts"),
+        "partners",
+    )
+    strays = placed.join(partners, "key").where("component <> main")
+    return (
+        strays.select("id", "component", F.explode("partners").alias("partner"))
+        .where("component <> partner.component")
+        .select("id", F.col("partner.id").alias("pivot"))
+    )
+
+
+def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``): those of ``pairs`` (``id``, ``pivot``) whose full sets are similar."""
     pairs = stored(pairs.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct(), "pairs")
     met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = stored(
@@ -111,11 +151,29 @@ def _links(texts: DataFrame, buckets: DataFrame, words: int, percent: int) -> Da
         "shingles",
     )
     both = pairs.join(sets.toDF("a", "items"), "a").join(sets.toDF("b", "others"), "b")
-    return map_columns(
+    linked = map_columns(
         both.select("a", "b", "items", "others"),
         lambda: lambda a, b, x, y: (a, b, [similar(i, j, percent) for i, j in zip(x, y, strict=True)]),
         "a long, b long, linked boolean",
-    ).where("linked").select("a", "b")
+    )
+    return stored(linked.where("linked").select("a", "b"), "confirmed")
+
+
+def _components(texts: DataFrame, buckets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id`` and ``component`` of documents that links connect, from their buckets (``key``, ``id``).
+
+    Documents that stay apart from their buckets' largest component meet further partners
+    until a whole turn finds no new link.
+    """
+    sizes = stored(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
+    members = stored(buckets.join(sizes, "key"), "buckets")
+    links, turn = _confirmed(texts, _bucket_pairs(members), words, percent), 0
+    while True:
+        components = stored(connected_components(links), "components")
+        found = _confirmed(texts, _stray_pairs(members, components, turn), words, percent)
+        if found.isEmpty():
+            return components
+        links, turn = components.toDF("a", "b").unionByName(found), turn + 1
 
 
 def near_copies(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -149,11 +207,13 @@ def near_copies(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         "nodes",
     )
     buckets = nodes.select(F.explode("bands").alias("key"), F.col("node").alias("id"))
-    links = _links(texts, buckets, words, percent)
+    components = _components(texts, buckets, words, percent)
     same = stored(nodes.where("n > 1").select("digest", "node"), "equal-sets")
-    twins = named.select("id", "digest").join(same, "digest").where("id <> node")
-    links = links.unionByName(twins.select(F.col("id").alias("a"), F.col("node").alias("b")))
-    components = stored(connected_components(links), "components")
+    twins = named.select("id", "digest").join(same, "digest").where("id <> node").select("id", "node").distinct()
+    twins = twins.join(components.withColumnRenamed("id", "node"), "node", "left")
+    components = stored(
+        components.unionByName(twins.select("id", F.coalesce("component", "node").alias("component"))), "components"
+    )
     component = F.coalesce("component", "id")
     return rows.join(components, "id", "left").select(
         F.col("id").alias("doc_id"),
