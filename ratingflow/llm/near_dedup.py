@@ -114,10 +114,13 @@ def _stray_pairs(members: DataFrame, components: DataFrame, turn: int) -> DataFr
         .select("key", "id", F.coalesce("component", "id").alias("component")),
         "placed",
     )
-    picks = {f"pick{i}": F.xxhash64(F.lit(turn), F.lit(i), "key", "id") for i in range(PARTNERS)}
+    picks = {
+        f"pick{i}": F.struct(F.xxhash64(F.lit(turn), F.lit(i), "key", "id").alias("chance"), "id", "component")
+        for i in range(PARTNERS)
+    }
     # Counted by component first, so that a bucket of very many members is no bottleneck.
     parts = placed.groupBy("key", "component").agg(
-        F.count("*").alias("size"), *[F.max(F.struct(chance.alias("chance"), "id", "component")).alias(name) for name, chance in picks.items()]
+        F.count("*").alias("size"), *[F.max(pick).alias(name) for name, pick in picks.items()]
     )
     partners = stored(
         parts.groupBy("key")
@@ -138,19 +141,10 @@ def _stray_pairs(members: DataFrame, components: DataFrame, turn: int) -> DataFr
     )
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``): those of ``pairs`` (``id``, ``pivot``) whose full sets are similar."""
-    pairs = stored(pairs.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct(), "pairs")
-    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(
-        map_columns(
-            texts.join(met, "id", "left_semi").select("id", "text"),
-            lambda: lambda ids, texts: (ids, [shingles(t, words).tobytes() for t in texts]),
-            "id long, items binary",
-        ).dropDuplicates(["id"]),
-        "shingles",
-    )
-    both = pairs.join(sets.toDF("a", "items"), "a").join(sets.toDF("b", "others"), "b")
+    pairs = pairs.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
+    both = stored(pairs, "pairs").join(sets.toDF("a", "items"), "a").join(sets.toDF("b", "others"), "b")
     linked = map_columns(
         both.select("a", "b", "items", "others"),
         lambda: lambda a, b, x, y: (a, b, [similar(i, j, percent) for i, j in zip(x, y, strict=True)]),
@@ -167,10 +161,19 @@ def _components(texts: DataFrame, buckets: DataFrame, words: int, percent: int)
     """
     sizes = stored(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     members = stored(buckets.join(sizes, "key"), "buckets")
-    links, turn = _confirmed(texts, _bucket_pairs(members), words, percent), 0
+    # The texts move once, for all turns.
+    sets = stored(
+        map_columns(
+            texts.join(members.select("id").distinct(), "id", "left_semi").select("id", "text"),
+            lambda: lambda ids, texts: (ids, [shingles(t, words).tobytes() for t in texts]),
+            "id long, items binary",
+        ).dropDuplicates(["id"]),
+        "shingles",
+    )
+    links, turn = _confirmed(sets, _bucket_pairs(members), percent), 0
     while True:
         components = stored(connected_components(links), "components")
-        found = _confirmed(texts, _stray_pairs(members, components, turn), words, percent)
+        found = _confirmed(sets, _stray_pairs(members, components, turn), percent)
         if found.isEmpty():
             return components
         links, turn = components.toDF("a", "b").unionByName(found), turn + 1
