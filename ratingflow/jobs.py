@@ -45,6 +45,11 @@ def raw_rating_profile(spark: SparkSession, root: str) -> DataFrame:
     return stats.raw_rating_profile(_raw(spark, root, "ratings"))
 
 
+def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, nulls and distinct values of every raw column, to spot broken keys and labels."""
+    return stats.column_profile({name: _raw(spark, root, name) for name in CORE_TABLES})
+
+
 def csv_ratings_typed_scan(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows parsed from uploaded ratings CSV lines."""
     return uploads.ratings_typed_scan(_raw(spark, root, "csv_lines"))

@@ -7,6 +7,8 @@ absorbed by map-side partial aggregation instead of landing in one join task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,25 @@ def value_counts(df: DataFrame, col: str, count_col: str = "row_count") -> DataF
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def group_count(df: DataFrame, col: str) -> DataFrame:
-    """Number of distinct values (groups) of ``col``: one row, ``group_count``."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.lit(1)).alias("group_count"))
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: row_count, null_count and group_count (distinct values, null being one).
+
+    Each column is read and grouped on its own, so a scan holds one column and all three
+    counts come from its groups.  An empty table has zeros.
+    """
+    rows = F.col("row_count")
+    profiles = [
+        value_counts(df.select(F.col(name).alias("value")), "value").agg(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum(rows), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), rows)), F.lit(0)).alias("null_count"),
+            F.count(F.lit(1)).alias("group_count"),
+        )
+        for table, df in tables.items()
+        for name in df.columns
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def rating_histogram(clean_ratings: DataFrame) -> DataFrame:
@@ -248,6 +266,18 @@ def _rounded(s: str, n: str) -> str:
     return f"CAST((CAST({s} * 1000000000 AS HUGEINT) * 200 + {n} * 1000000000) // (2 * {n} * 1000000000) AS DOUBLE) / 100"
 
 
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}', '{name}', count(*), count(*) - count({name}), "
+    f"count(DISTINCT {name}) + (count(*) > count({name}))::int FROM {table}"
+    for table, names in {
+        "movies": ("movie_id", "title", "genres"),
+        "ratings": ("user_id", "movie_id", "rating", "ts"),
+        "tags": ("user_id", "movie_id", "tag", "ts"),
+        "links": ("movie_id", "imdb_id", "tmdb_id"),
+    }.items()
+    for name in names
+)
+
 RAW_RATING_PROFILE_SQL = """
 SELECT count(*) AS rows,
        count(CASE WHEN NOT isnan(rating) THEN rating END) AS value_count,

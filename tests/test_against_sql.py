@@ -15,6 +15,7 @@ CASES = {
     "clean_movies": (jobs.clean_movies, cleaning.CLEAN_MOVIES_SQL),
     "clean_links": (jobs.clean_links, cleaning.CLEAN_LINKS_SQL),
     "raw_rating_profile": (jobs.raw_rating_profile, stats.RAW_RATING_PROFILE_SQL),
+    "raw_column_profile": (jobs.raw_column_profile, stats.RAW_COLUMN_PROFILE_SQL),
     "rating_buckets": (jobs.rating_buckets, stats.RATING_BUCKETS_SQL),
     "rating_buckets_udf": (jobs.rating_buckets_udf, stats.RATING_BUCKETS_UDF_SQL),
     "rating_histogram": (jobs.rating_histogram, stats.RATING_HISTOGRAM_SQL),
