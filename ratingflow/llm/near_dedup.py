@@ -5,11 +5,11 @@ round after round, until every bin is filled, so it costs little more than one p
 the set.  Documents that agree in a band of their sketches meet in a bucket, and links
 are confirmed on the full sets.
 
-A bucket is never compared pair by pair, however many copies it holds.  Its members are
-compared with two of them: the one that meets the most others in all its buckets, which
-lies in the middle of a group of copies, and one by chance, so that a document meets other
-partners in each of its buckets.  Links lead on, so a group hangs together.  Documents that
-are still apart from most of a bucket meet further partners, until that links nothing more.
+The members of a bucket are first compared with two of them: the one that meets the most
+others in all its buckets, which lies in the middle of a group of copies, and one by chance,
+so that a document meets other partners in each of its buckets.  Links lead on, so this joins
+most of a group without comparing all its pairs.  Where a bucket's members are still apart,
+all pairs across that gap are compared that share enough for a link by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from ratingflow.llm.common import map_columns, stored, whole_text
 from ratingflow.llm.graph import connected_components
 
 ROWS = 5  # sketch coordinates in a band
-PARTNERS = 16  # further members of a bucket that a document meets in a turn
+PART = 1024  # documents with the same item that are compared in one go, on average
 MISS = 1e-6  # chance that two documents just similar enough meet in no bucket
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64(2**64 - 1)
@@ -103,10 +103,12 @@ def _bucket_pairs(members: DataFrame) -> DataFrame:
     return members.join(pivots, "key").select("id", F.explode("pivots").alias("pivot")).where("id <> pivot")
 
 
-def _stray_pairs(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """More pairs for members that aren't linked with most of their bucket, each turn with other partners.
+def _missed_pairs(sets: DataFrame, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents in different components that may be similar, of buckets that components divide.
 
-    Buckets of up to three members are left out: two pivots have met everyone there.
+    Put the items of all sets in one order.  Two similar sets then share an item after which,
+    itself counted, both have enough items left to be similar.  Items that only one component
+    holds come first, then rare ones, so few sets have enough left at an item they share.
     """
     placed = stored(
         members.where("n > 3")
@@ -114,31 +116,55 @@ def _stray_pairs(members: DataFrame, components: DataFrame, turn: int) -> DataFr
         .select("key", "id", F.coalesce("component", "id").alias("component")),
         "placed",
     )
-    picks = {
-        f"pick{i}": F.struct(F.xxhash64(F.lit(turn), F.lit(i), "key", "id").alias("chance"), "id", "component")
-        for i in range(PARTNERS)
-    }
-    # Counted by component first, so that a bucket of very many members is no bottleneck.
-    parts = placed.groupBy("key", "component").agg(
-        F.count("*").alias("size"), *[F.max(pick).alias(name) for name, pick in picks.items()]
+    divided = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = placed.join(divided, "key", "left_semi").select("id", "component").distinct()
+    items = stored(
+        map_columns(
+            sets.join(apart, "id").select("id", "component", "items"),
+            lambda: lambda ids, components, sets: (ids, components, [np.frombuffer(s, np.int64) for s in sets]),
+            "id long, component long, items array<long>",
+        ).select("id", "component", F.size("items").alias("size"), F.explode("items").alias("item")),
+        "items",
+    )
+    shared = (
+        items.groupBy("item")
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high")
+        .select("item", "n")
+    )
+    ordered = (
+        items.join(shared, "item")
+        .groupBy("id", "component", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "item")))["item"].alias("items"))
     )
-    partners = stored(
-        parts.groupBy("key")
+    heads = stored(
+        ordered.select("id", "component", "size", F.size("items").alias("left"), F.posexplode("items").alias("at", "item"))
+        .withColumn("left", F.col("left") - F.col("at"))
+        .where(F.col("left") * 100 >= F.col("size") * percent)
+        .drop("at"),
+        "heads",
+    )
+    # Only documents outside an item's largest component look for others, which a frequent item deals out in parts.
+    holders = (
+        heads.groupBy("item", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("item")
         .agg(
-            F.count("*").alias("parts"),
-            F.max(F.struct("size", "component"))["component"].alias("main"),
-            F.array(*[F.max(name) for name in picks]).alias("partners"),
+            F.max(F.struct("n", "component"))["component"].alias("main"),
+            F.ceil(F.sum("n") / PART).alias("parts"),
+            F.count("*").alias("components"),
         )
-        .where("parts > 1")
-        .drop("parts"),
-        "partners",
-    )
-    strays = placed.join(partners, "key").where("component <> main")
-    return (
-        strays.select("id", "component", F.explode("partners").alias("partner"))
-        .where("component <> partner.component")
-        .select("id", F.col("partner.id").alias("pivot"))
+        .where("components > 1")
+        .drop("components")
     )
+    held = stored(heads.join(holders, "item"), "held")
+    strays = held.where("component <> main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    others = held.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    a, b = strays.alias("a"), others.alias("b")
+    enough = F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent
+    same = (F.col("a.item") == F.col("b.item")) & (F.col("a.part") == F.col("b.part"))
+    pairs = a.join(b, same & (F.col("a.component") != F.col("b.component")) & enough)
+    return pairs.select(F.col("a.id").alias("id"), F.col("b.id").alias("pivot"))
 
 
 def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -156,12 +182,12 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def _components(texts: DataFrame, buckets: DataFrame, words: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of documents that links connect, from their buckets (``key``, ``id``).
 
-    Documents that stay apart from their buckets' largest component meet further partners
-    until a whole turn finds no new link.
+    Links with the pivots join most copies; what these leave apart is compared in full, so
+    in the end no two similar documents of a bucket are in different components.
     """
     sizes = stored(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     members = stored(buckets.join(sizes, "key"), "buckets")
-    # The texts move once, for all turns.
+    # The texts move once, for both comparisons.
     sets = stored(
         map_columns(
             texts.join(members.select("id").distinct(), "id", "left_semi").select("id", "text"),
@@ -170,13 +196,10 @@ def _components(texts: DataFrame, buckets: DataFrame, words: int, percent: int)
         ).dropDuplicates(["id"]),
         "shingles",
     )
-    links, turn = _confirmed(sets, _bucket_pairs(members), percent), 0
-    while True:
-        components = stored(connected_components(links), "components")
-        found = _confirmed(sets, _stray_pairs(members, components, turn), percent)
-        if found.isEmpty():
-            return components
-        links, turn = components.toDF("a", "b").unionByName(found), turn + 1
+    links = _confirmed(sets, _bucket_pairs(members), percent)
+    components = stored(connected_components(links), "components")
+    found = _confirmed(sets, _missed_pairs(sets, members, components, percent), percent)
+    return stored(connected_components(components.toDF("a", "b").unionByName(found)), "components")
 
 
 def near_copies(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

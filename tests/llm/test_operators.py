@@ -126,6 +126,17 @@ def test_near_copies_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_groups_that_one_link_joins(spark):
+    """Two groups share a bucket, and of all pairs across only one is similar enough."""
+    core, left, right = ([f"{name}{i}" for i in range(n)] for name, n in (("core", 80), ("left", 10), ("right", 10)))
+    texts = [[*core, *side, f"own{i}"] for i, side in enumerate([left, right] * 150)]
+    texts[151], texts[202] = [*core, *right[:4]], [*core, *left[:4]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    buckets = df.select(F.lit(1).cast("long").alias("key"), "id")
+    got = near_dedup._components(df, buckets, 1, 85).collect()
+    assert {r.id: r.component for r in got} == dict.fromkeys(range(len(texts)), 0)
+
+
 def test_near_copies_of_odd_rows(spark, odd_documents):
     found = near_dedup.near_copies(odd_documents).collect()
     assert len(found) == odd_documents.count()
