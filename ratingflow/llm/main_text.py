@@ -29,7 +29,7 @@ DROPPED = frozenset(
     "head script style noscript template nav footer aside form button select textarea menu dialog iframe object svg "
     "canvas audio video".split()
 )
-# Words of class, id or role that mark parts beside the article.
+# Words of class, id or role that speak against an element: its text needs better ratios to count as content.
 BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter "
@@ -47,12 +47,15 @@ SIBLINGS = {
     "option": ({"option"}, {"select"}),
 }
 ARTICLE = ("article", "main")
+# Elements that these words say nothing about: they name a page's layout, or a heading's topic.
+UNMARKED = frozenset("html body main article h1 h2 h3 h4 h5 h6 p".split())
 CONTAINERS = frozenset("article main section div td body html".split())
 NAME = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 
 SMOOTHING = np.array([0.06, 0.24, 0.4, 0.24, 0.06])
 THRESHOLD = 0.5  # of the standard deviation of the smoothed scores
+PENALTY = 0.02  # what is left of a score under a marked element
 
 
 @dataclass(eq=False)
@@ -63,6 +66,7 @@ class Element:
     parent: Element | None
     beside: bool
     path: str = ""
+    marked: bool = False
 
     def ancestors(self) -> list[Element]:
         found: list[Element] = [self]
@@ -82,7 +86,7 @@ class Block:
 
 
 class PageParser(HTMLParser):
-    """Collects the blocks of a page that aren't marked as something beside the article."""
+    """Collects the blocks of a page outside elements that never hold an article's text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -128,11 +132,11 @@ class PageParser(HTMLParser):
         if attrs and not beside:
             given = dict(attrs)
             names = NAME.findall(" ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
-            beside = "hidden" in given or (tag not in ("html", "body", "main") and not BESIDE.isdisjoint(names))
+            beside = "hidden" in given
         if tag == "header" and not beside:
             beside = not any(e.tag in ARTICLE for e in self.open)
         path = parent.path if tag in INLINE else f"{parent.path}/{'.'.join([tag, *names[:1]])}"
-        self.open.append(Element(tag, parent, beside, path))
+        self.open.append(Element(tag, parent, beside, path, tag not in UNMARKED and not BESIDE.isdisjoint(names)))
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
@@ -161,8 +165,19 @@ class PageParser(HTMLParser):
         self._end_block()
 
 
-def path_scores(blocks: list[Block]) -> np.ndarray:
-    """Per block, the smoothed score of its path: text per node times punctuation per node."""
+def marked_blocks(blocks: list[Block]) -> np.ndarray:
+    """Per block, whether it stands in a marked element; one with several blocks and most of the text doesn't count."""
+    held: dict[Element, list[int]] = {}
+    marks = [[e for e in b.element.ancestors() if e.marked] for b in blocks]
+    for b, found in zip(blocks, marks, strict=True):
+        for e in found:
+            held.setdefault(e, []).append(len(b.text))
+    most = sum(len(b.text) for b in blocks) / 2
+    return np.array([any(len(held[e]) == 1 or sum(held[e]) <= most for e in found) for found in marks])
+
+
+def path_scores(blocks: list[Block], marked: np.ndarray) -> np.ndarray:
+    """Per block, the score of its path: text per node times punctuation per node."""
     totals: dict[str, list[int]] = {}
     for b in blocks:
         total = totals.setdefault(b.element.path, [0, 0, 0])
@@ -170,35 +185,52 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
         total[1] += max(0, len(b.text) - b.linked)
         total[2] += len(PUNCTUATION.findall(b.text))
     fused = {p: (length / n) * (1 + signs / n) for p, (n, length, signs) in totals.items()}
-    scores = np.array([fused[b.element.path] for b in blocks])
-    return np.convolve(np.pad(scores, 2, mode="edge"), SMOOTHING, mode="valid")
+    return np.array([fused[b.element.path] for b in blocks]) * np.where(marked, PENALTY, 1)
 
 
-def article_root(blocks: list[Block]) -> Element:
+def article_root(content: list[Block]) -> Element:
     """The element that holds all content nodes: an article or main part if these stand in one."""
-    scores = path_scores(blocks)
-    least = THRESHOLD * scores.std()
-    content = [b.element.ancestors() for b, s in zip(blocks, scores, strict=True) if s >= least]
-    shared = [same[0] for same in zip(*content, strict=False) if all(e is same[0] for e in same)]
+    chains = [b.element.ancestors() for b in content]
+    shared = [same[0] for same in zip(*chains, strict=False) if all(e is same[0] for e in same)]
     for tag in ARTICLE:
         if found := [e for e in shared if e.tag == tag]:
             return found[0]
     return next((e for e in reversed(shared) if e.tag in CONTAINERS), shared[0])
 
 
+def link_paths(blocks: list[Block]) -> set[str]:
+    """Paths with more than half of their text in links, such as those of menus."""
+    plain: dict[str, int] = {}
+    for b in blocks:
+        plain[b.element.path] = plain.get(b.element.path, 0) + len(b.text) - 2 * b.linked
+    return {path for path, n in plain.items() if n < 0}
+
+
 def extract(html: str) -> str:
     """The article's text: blocks in page order, one per line; empty if the page has none."""
     parser = PageParser()
     parser.feed(html)
     parser.close()
     blocks = parser.blocks
-    if articles := [b for b in blocks if any(e.tag == "article" for e in b.element.ancestors())]:
-        blocks = articles
     if not blocks:
         return ""
-    root = article_root(blocks)
-    inside = [b for b in blocks if root in b.element.ancestors()]
-    return "\n".join(b.text for b in inside if 2 * b.linked <= len(b.text) or root.tag in ARTICLE)
+    marked = marked_blocks(blocks)
+    own = path_scores(blocks, marked)
+    smooth = np.convolve(np.pad(own, 2, mode="edge"), SMOOTHING, mode="valid")
+    least = np.where(marked, max(own.mean(), THRESHOLD * smooth.std()), THRESHOLD * smooth.std())
+    # A block's neighbours can't make it a content node, only keep it from being one.
+    content = np.flatnonzero((own >= least) & (smooth >= least))
+    if not content.size:
+        content = np.array([own.argmax()])
+    root = article_root([blocks[i] for i in content])
+    links = set() if root.tag in ARTICLE else link_paths(blocks)
+    return "\n".join(
+        b.text
+        for i, b in enumerate(blocks)
+        if root in b.element.ancestors()
+        and (own[i] >= least[i] or not marked[i])
+        and (content[0] < i < content[-1] or b.element.path not in links)
+    )
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -208,6 +208,29 @@ def test_main_text(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), None: ("x < y", 5)}
 
 
+STORY = [f"Sentence {i} of the story, which is long enough, says something new, and ends here." for i in range(6)]
+STORY_HTML = "".join(f"<p>{t}</p>" for t in STORY)
+
+
+def test_story_outside_article_elements():
+    teasers = "<article><h3>Other</h3></article><article><h3>More</h3></article>"
+    assert main_text.extract(f"<body><main>{STORY_HTML}</main>{teasers}</body>").split("\n") == STORY
+    assert main_text.extract(f"<body><div>{STORY_HTML}</div><div>{teasers}</div></body>").split("\n") == STORY
+
+
+def test_layout_words_drop_no_story():
+    for start, end in (('<article class="post has-sidebar">', "</article>"), ('<div class="content no-sidebar">', "</div>")):
+        page = f'<body>{start}<h2 id="related-work">Related work</h2>{STORY_HTML}{end}<div class="ad">Buy, now.</div></body>'
+        assert main_text.extract(page).split("\n") == ["Related work", *STORY]
+
+
+def test_linked_text_in_a_story():
+    linked = "<p>See <a href=x>a long title of another text</a>.</p><ul><li><a href=y>Source</a></ul>"
+    menu = "<ul class=top><li><a href=z>Home</a></ul>"
+    got = main_text.extract(f"<body><div>{menu}{STORY_HTML}{linked}{STORY_HTML}</div></body>").split("\n")
+    assert got == [*STORY, "See a long title of another text.", "Source", *STORY]
+
+
 def test_language_of_held_out_texts(spark, odd_documents):
     rng = random.Random(8)
     rows = [(i, prose(rng, 40, "abcdeilo" if i % 2 else "abdgknuw"), "xy"[i % 2]) for i in range(200)]
