@@ -24,7 +24,9 @@ def _digest(chunk: Column) -> Column:
     return F.conv(F.substring(F.sha2(chunk, 256), 1, 15), 16, 10).cast("long")
 
 
-def identify(df: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+def identify(
+    df: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhash64, row: Column | None = None
+) -> DataFrame:
     """Per row of ``df``: ``row``, ``doc_id``, ``text_sha256``, ``recipe`` and ``exceptions``.
 
     ``recipe`` lists the chunks' fingerprints.  Should two different chunks of the corpus
@@ -32,7 +34,7 @@ def identify(df: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhash64
     of such chunks, and is null in all other texts.
     """
     text = df.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id"), whole_text().alias("text")
+        (F.monotonically_increasing_id() if row is None else row).alias("row"), F.col("doc_id"), whole_text().alias("text")
     )
     chunks = F.transform(
         F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)),
@@ -59,14 +61,16 @@ def identify(df: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhash64
     )
 
 
-def find_copies(df: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+def find_copies(
+    df: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhash64, row: Column | None = None
+) -> DataFrame:
     """Per row of ``df``: ``row``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of rows with equal texts the one with the largest ``doc_id`` stays; a null id is the
     smallest, and of rows that repeat the id too one stays.  A null text counts as empty.
-    Other columns of ``df`` play no part.
+    Other columns of ``df`` play no part.  ``row`` may give the rows' numbers.
     """
-    rows = stored(identify(df, fingerprint), "recipes")
+    rows = stored(identify(df, fingerprint, row), "recipes")
     same = F.struct("recipe", "exceptions")
     groups = stored(
         rows.groupBy("recipe", "exceptions")
@@ -91,8 +95,11 @@ def find_copies(df: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhas
 def drop_copies(df: DataFrame) -> DataFrame:
     """``df`` without the rows whose text another row keeps; all columns stay.
 
-    ``df`` must be a stored table: its rows are numbered in scan order, twice.
+    The numbered rows are stored, as another scan could number them differently.
     """
-    numbered = df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
-    dropped = stored(find_copies(df).where("not kept").select("row"), "dropped-copies")
+    numbered = stored(
+        df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered"
+    )
+    copies = find_copies(numbered.select("row", "document.doc_id", "document.text"), row=F.col("row"))
+    dropped = stored(copies.where("not kept").select("row"), "dropped-copies")
     return numbered.join(dropped, "row", "left_anti").select("document.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.llm.common import WORD, stored, whole_text
@@ -86,6 +86,7 @@ def plan_mix(
     block_words: int = BLOCK_WORDS,
     shard_blocks: int = SHARD_BLOCKS,
     seed: int = 7,
+    row: Column | None = None,
 ) -> DataFrame:
     """What the mix takes of each row of ``df``.
 
@@ -93,13 +94,15 @@ def plan_mix(
     source's, in words), ``shards`` (the output shard of each time the document is taken)
     and ``taken`` (words, repeats counted).  Documents are taken whole, ``most`` times at
     most, so a source misses its target by half a document or less.  A null text has no
-    words and a null source is a source of its own.  Reruns on the same table agree.
+    words and a null source is a source of its own.  The random order comes from ids and texts,
+    so reruns agree however the table is scanned.  ``row`` may give the rows' numbers.
     """
     sizes = stored(
         df.select(
-            F.monotonically_increasing_id().alias("row"),
+            (F.monotonically_increasing_id() if row is None else row).alias("row"),
             "doc_id",
             "source",
+            F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("chance"),
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
         ),
         "mix-sizes",
@@ -108,12 +111,10 @@ def plan_mix(
     blocks = deal_blocks(sources, block_words, shard_blocks, seed)
 
     # A running total over each source in random order: first over slices of it, then within each slice.
-    chance = F.xxhash64(F.lit(seed), "doc_id", "row")
     rows = (
         sizes.withColumnRenamed("source", "of")
         .join(sources, F.col("of").eqNullSafe(F.col("source")))
         .drop("of")
-        .withColumn("chance", chance)
         .withColumn("slice", F.pmod("chance", F.lit(SLICES)))
     )
     before = F.sum("words").over(Window.partitionBy("no").orderBy("slice")) - F.col("words")
@@ -145,14 +146,17 @@ def plan_mix(
 def mix(df: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The mixed documents, with the columns of ``df``: each as often as the mix takes it.
 
-    Every shard's documents stand together, in random order.  ``df`` must be a stored
-    table: its rows are numbered in scan order, twice.
+    Every shard's documents stand together, in random order.  The numbered rows are stored,
+    as another scan could number them differently.
     """
-    plan = plan_mix(df, seed=seed, **options).where(F.size("shards") > 0).select("row", "shards")
-    numbered = df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    numbered = stored(
+        df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered"
+    )
+    texts = numbered.select("row", "document.doc_id", "document.source", "document.text")
+    plan = plan_mix(texts, seed=seed, row=F.col("row"), **options).where(F.size("shards") > 0).select("row", "shards")
     taken = numbered.join(plan, "row").select("row", "document", F.posexplode("shards").alias("time", "shard"))
     return (
-        taken.withColumn("chance", F.xxhash64(F.lit(seed), "shard", "time", "row"))
+        taken.withColumn("chance", F.xxhash64(F.lit(seed), "shard", "time", "document.doc_id", "document.text"))
         .repartition("shard")
         .sortWithinPartitions("shard", "chance")
         .select("document.*")

@@ -175,6 +175,24 @@ def test_mix_meets_targets(spark, odd_documents):
     assert mixing.plan_mix(odd_documents.limit(0)).count() == 0
 
 
+def test_rows_stay_the_same_when_scans_differ(spark, tmp_path):
+    """Scans cut into other parts number the rows differently."""
+    rng = random.Random(11)
+    rows = [(i, prose(rng, 20) if i % 3 else "copy", "", "s", "") for i in range(300)]
+    spark.createDataFrame(rows, SCHEMA).repartition(12).write.parquet(str(tmp_path / "docs"))
+    docs, size = spark.read.parquet(str(tmp_path / "docs")), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    plan = {r.doc_id: r.taken for r in mixing.plan_mix(docs).collect()}
+    kept, mixed = exact_dedup.drop_copies(docs), mixing.mix(docs)
+    try:
+        spark.conf.set(size, "2k")
+        assert kept.select("text").distinct().count() == kept.count() == 201
+        assert {r.doc_id: r.taken for r in mixing.plan_mix(docs.repartition(5)).collect()} == plan
+        assert {r.doc_id for r in mixed.collect()} == {i for i, n in plan.items() if n}
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_quality_counts_and_verdicts(spark, odd_documents):
     rng = random.Random(7)
     good = [prose(rng, 150) for _ in range(60)]
