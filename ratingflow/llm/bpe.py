@@ -12,8 +12,8 @@ import ahocorasick
 
 from ratingflow.llm.common import Memory
 
-#: Pairs of tokens whose compatibility a worker remembers at least.
-PAIR_MEMORY = 500_000
+#: Bytes for pairs of tokens whose compatibility a worker remembers, and for pieces that start others.
+PAIR_MEMORY = 48 << 20
 
 
 class MergeVocabulary:
@@ -22,11 +22,16 @@ class MergeVocabulary:
     def __init__(self, ranks: dict[str, float]):
         self.ranks = ranks
         #: Whether two pieces can stand side by side in an encoding.
-        self.compatible = Memory(lambda pair: self.merge(pair[0] + pair[1]) == [*pair], PAIR_MEMORY)
+        self.compatible = Memory(
+            lambda pair: self.merge(pair[0] + pair[1]) == [*pair],
+            PAIR_MEMORY,
+            lambda pair, _: 300 + 4 * len(pair[0]) + 4 * len(pair[1]),
+        )
         #: The longest piece that starts a piece and is shorter; empty if there is none.
         self.shorter = Memory(
             lambda piece: next((piece[:k] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.automaton), ""),
-            len(ranks),
+            PAIR_MEMORY,
+            lambda piece, _: 250 + 8 * len(piece),
         )
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in ranks:

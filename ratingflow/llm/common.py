@@ -21,21 +21,27 @@ SLICE_ROWS = 256
 class Memory(dict):
     """Results of ``make`` by key, for a worker that meets the same keys again and again.
 
-    When ``size`` results are new, the older ones go, except those used since: frequent
-    keys stay, and memory is bounded by twice ``size``.
+    ``weigh`` estimates the bytes that a key and its result take.  When new results take
+    ``budget`` bytes, the older ones go, except those used since: frequent keys stay, and
+    memory is bounded by twice the budget.  A result of more than a thousandth of it isn't kept.
     """
 
-    def __init__(self, make: Callable, size: int):
+    def __init__(self, make: Callable, budget: int, weigh: Callable[..., int]):
         super().__init__()
-        self.make, self.size, self.older = make, size, {}
+        self.make, self.budget, self.weigh = make, budget, weigh
+        self.older, self.used = {}, 0
 
     def __missing__(self, key):
         found = self.older.get(key)
         if found is None:
             found = self.make(key)
-        if len(self) >= self.size:
-            self.older = dict(self)
+        size = self.weigh(key, found)
+        if size * 1000 > self.budget:
+            return found
+        if self.used + size > self.budget:
+            self.older, self.used = dict(self), 0
             self.clear()
+        self.used += size
         self[key] = found
         return found
 

@@ -14,8 +14,9 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratingflow.llm.common import map_columns, whole_text
+from ratingflow.llm.common import SLICE_ROWS, map_columns, whole_text
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
@@ -23,6 +24,7 @@ SIZE = 3  # letters in an n-gram
 CODEBOOK = 8192  # letters whose code points differ by a multiple of this share a vector
 GAP = 32  # stands for whatever is between two words
 BLOCK = 4096  # n-grams whose vectors are made at a time
+HELD = 200_000  # n-grams, of all languages together, that a task counts before it bundles them
 
 
 @lru_cache(maxsize=1)
@@ -123,14 +125,21 @@ def fit(df: DataFrame, text: str = "text", language: str = "lang", dimensions: i
                 some = slice(start, start + BLOCK)
                 total += counts[some] @ vectors(codes[some], dimensions)
 
+        held = 0
         for batch in batches:
-            for t, name in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                seen = sums.setdefault(name, {})
-                codes, counts = ngrams(t)
-                for code, count in zip(codes.tolist(), counts.tolist(), strict=True):
-                    seen[code] = seen.get(code, 0) + count
-                if len(seen) > 200_000:
-                    flush(name)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                columns = batch.slice(start, SLICE_ROWS).columns
+                for t, name in zip(*(c.to_pylist() for c in columns), strict=True):
+                    seen = sums.setdefault(name, {})
+                    held -= len(seen)
+                    codes, counts = ngrams(t)
+                    for code, count in zip(codes.tolist(), counts.tolist(), strict=True):
+                        seen[code] = seen.get(code, 0) + count
+                    held += len(seen)
+                    if held > HELD:
+                        for known in list(sums):
+                            flush(known)
+                        held = 0
         for name in list(sums):
             flush(name)
         yield pa.RecordBatch.from_pydict({"name": list(out), "total": [v.tolist() for v in out.values()]}) if out else (
@@ -168,16 +177,25 @@ def identify(df: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
 
 
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``df`` with a struct ``_language`` of the predicted ``name`` and ``score`` beside each row."""
+    """Every row of ``df`` as a struct ``row``, with the predicted ``language`` and its ``score`` beside it.
 
-    @F.pandas_udf("name string, score double")
-    def predict(texts):
-        import pandas as pd
+    The struct keeps all columns whatever their names; null texts are predicted as empty ones.
+    Rows pass through one Python step, so a filter on the prediction never repeats it.
+    """
+    packed = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"))
+
+    def predict(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-        parts = [model.predict(texts[k : k + 256].tolist()) for k in range(0, len(texts), 256)]
-        return pd.DataFrame({"name": [n for p in parts for n in p[0]], "score": [s for p in parts for s in p[1]]})
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS).column(0)
+                names, scores = model.predict([t or "" for t in pc.struct_field(rows, text).to_pylist()])
+                yield pa.RecordBatch.from_arrays([rows, pa.array(names), pa.array(scores)], ["row", "language", "score"])
 
-    return df.withColumn("_language", predict(whole_text(text)))
+    schema = StructType([*packed.schema.fields]).add("language", "string").add("score", "double")
+    return packed.mapInArrow(predict, schema)
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:

@@ -252,4 +252,5 @@ def near_copies(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 def drop_near_copies(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``df`` without the rows whose document ``near_copies`` doesn't keep; all columns stay."""
     dropped = stored(near_copies(df, words, percent).where("not kept").select("doc_id").distinct(), "near-copies")
-    return df.join(dropped.withColumnRenamed("doc_id", "_near_copy"), F.col("doc_id") == F.col("_near_copy"), "left_anti")
+    rows = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"))
+    return rows.join(dropped, F.col("row.doc_id") == F.col("doc_id"), "left_anti").select("row.*")

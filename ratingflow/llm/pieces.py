@@ -19,8 +19,8 @@ from ratingflow.llm.common import Memory, map_columns, whole_text
 SPACE = "▁"  # stands for a space inside pieces
 NORMAL, CONTROL, BYTE = 1, 3, 6  # kinds of pieces in a model file
 
-#: Words whose ids a worker remembers.
-WORD_MEMORY = 350_000
+#: Bytes for words whose ids a worker remembers.
+WORD_MEMORY = 48 << 20
 
 
 class PieceModel:
@@ -51,7 +51,7 @@ class PieceModel:
             of_bytes[i] if i in of_bytes else "" if p.type == CONTROL else p.piece.replace(SPACE, " ")
             for i, p in enumerate(model.pieces)
         ]
-        self._words = Memory(self._word, WORD_MEMORY)
+        self._words = Memory(self._word, WORD_MEMORY, lambda word, ids: 250 + 4 * len(word) + 8 * len(ids))
 
     def _word(self, word: str) -> tuple[int, ...]:
         """Ids of a word, which is given without the space mark before it."""

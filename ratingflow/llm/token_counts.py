@@ -19,8 +19,8 @@ from ratingflow.llm.common import Memory, map_columns, whole_text
 #: each with at most one space before them, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
-#: Words whose counts a worker remembers.
-WORD_MEMORY = 500_000
+#: Bytes for words whose counts a worker remembers.
+WORD_MEMORY = 48 << 20
 
 
 class TokenCounter:
@@ -46,7 +46,7 @@ class TokenCounter:
         )
         self._added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
         self._split = regex.compile(SPLIT)
-        self._words = Memory(lambda word: self._prefixes(word)[-1], WORD_MEMORY)
+        self._words = Memory(lambda word: self._prefixes(word)[-1], WORD_MEMORY, lambda word, _: 200 + 4 * len(word))
 
     def _prefixes(self, word: str) -> list[int]:
         return self.vocabulary.prefix_counts(word.encode().decode("latin-1"))

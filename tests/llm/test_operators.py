@@ -26,6 +26,7 @@ from ratingflow.llm import (
     toxicity,
     warc,
 )
+from ratingflow.llm.common import Memory
 
 BITS = ["  ", "\n", " ", "\t", "a", "the", "The", "ing", "é", "😀", "▁", "12", "0", "<s>", "'re", "'", "日", "\x00", "ß", "　"]
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
@@ -261,6 +262,28 @@ def test_language_of_held_out_texts(spark, odd_documents):
     assert language_id.fit(df.limit(0)).predict(["abc"]) == (["und"], [0.0])
 
 
+def test_languages_are_predicted_once(spark, odd_documents, tmp_path):
+    """Filtering on the prediction adds no second Python step, and columns with the same names stay."""
+    import corpus_pipeline
+
+    odd_documents.withColumn("language", F.lit("mine")).withColumn("score", F.lit(7)).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("MapInArrow|ArrowEvalPython", plan)) == 1
+    assert found.columns == docs.columns and {(r.language, r.score) for r in found.collect()} == {("mine", 7)}
+
+
+def test_memory_is_bounded_in_bytes():
+    seen = []
+    memory = Memory(lambda k: seen.append(k) or k * 2, 10_000, lambda key, value: len(key))
+    for k in range(3000):
+        assert memory[f"{k:09}"] == f"{k:09}" * 2 and memory["often"] == "oftenoften"
+        assert sum(map(len, {**memory.older, **memory})) <= 20_000
+    assert seen.count("often") == 1 and len(memory) > 1
+    assert memory["x" * 11] and "x" * 11 not in memory
+
+
 @pytest.mark.parametrize("split", [97, 1 << 20])
 def test_archives_read_back_from_any_ranges(spark, tmp_path, split):
     rng = random.Random(9)
