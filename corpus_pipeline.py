@@ -20,10 +20,9 @@ MIN_LANGUAGE_SCORE = 0.05
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language and state it; known are those that ``lang`` names."""
     model = language_id.fit(docs)
-    found = language_id.with_language(docs, model).where(
-        (F.col("_language.name") != language_id.UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SCORE)
-    )
-    return found.withColumn("lang", F.col("_language.name")).select(docs.columns)
+    known = (F.col("language") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    found = language_id.with_language(docs, model).where(known)
+    return found.select(*(F.col("language" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
