@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm import (
+    collocations,
+    embedding_dedup,
     exact_dedup,
     language_id,
     main_text,
@@ -18,6 +20,7 @@ from ratingflow.llm import (
     token_counts,
     toxicity,
     warc,
+    whitening,
 )
 from ratingflow.sources.tables import table_path
 
@@ -103,3 +106,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def token_budgets(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, and whether it exceeds 512 tokens."""
     return token_counts.count_tokens(documents(spark, root), tokenizer_file(BYTE_TOKENIZER), TOKEN_LIMIT)
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its links and its group: the same label, and a cosine of 0.93 or more."""
+    return embedding_dedup.near_copies(spark.read.parquet(table_path(root, "embeddings")), limit=0.93)
+
+
+def top_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are most bound to each other."""
+    return collocations.collocations(documents(spark, root), longest=5, least=100, best=2000)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four main components, with a variance of one each."""
+    return whitening.whiten(spark.read.parquet(table_path(root, "embeddings")), wanted=4)
