@@ -111,7 +111,7 @@ def _missed_pairs(sets: DataFrame, members: DataFrame, components: DataFrame, pe
     holds come first, then rare ones, so few sets have enough left at an item they share.
     """
     placed = stored(
-        members.where("n > 3")
+        members.where("n > 2")
         .join(components, "id", "left")
         .select("key", "id", F.coalesce("component", "id").alias("component")),
         "placed",
@@ -207,8 +207,8 @@ def near_copies(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
     Documents are linked if the Jaccard similarity of their shingle sets is ``percent`` or
     more; ``component_id`` is the smallest id that links lead to, and that document is kept.
-    A document without words (or a null text) is linked with nothing.  An id names one
-    document, so rows that repeat it share their links.  Rows with a null id are left alone:
+    A document without words (or a null text) is linked with nothing.  Rows that repeat an id
+    have one component; if their texts differ, it is the smallest that any of them leads to.  Rows with a null id are left alone:
     their component is null and they are kept.  Other columns play no part.
     """
     bands = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** ROWS))
@@ -237,9 +237,8 @@ def near_copies(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     same = stored(nodes.where("n > 1").select("digest", "node"), "equal-sets")
     twins = named.select("id", "digest").join(same, "digest").where("id <> node").select("id", "node").distinct()
     twins = twins.join(components.withColumnRenamed("id", "node"), "node", "left")
-    components = stored(
-        components.unionByName(twins.select("id", F.coalesce("component", "node").alias("component"))), "components"
-    )
+    components = components.unionByName(twins.select("id", F.coalesce("component", "node").alias("component")))
+    components = stored(components.groupBy("id").agg(F.min("component").alias("component")), "components")
     component = F.coalesce("component", "id")
     return rows.join(components, "id", "left").select(
         F.col("id").alias("doc_id"),

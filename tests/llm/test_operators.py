@@ -144,6 +144,9 @@ def test_near_copies_of_odd_rows(spark, odd_documents):
     assert all(r.kept and r.component_id is None for r in found if r.doc_id is None)
     assert {r.doc_id: r.component_id for r in found if r.doc_id in (0, 3, 5, 6, 9)} == {0: 0, 3: 2, 5: 4, 6: 4, 9: 9}
     assert near_dedup.near_copies(odd_documents.limit(0)).count() == 0
+    texts = [(7, "a b c d e f"), (7, "g h i j k l"), (3, "a b c d e f"), (5, "g h i j k l")]
+    twice = near_dedup.near_copies(odd_documents.sparkSession.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in twice) == [(3, 3), (5, 5), (7, 3), (7, 3)]
 
 
 def test_mix_meets_targets(spark, odd_documents):
