@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratingflow.operators import approx, audits, cleaning, merge, ranking, recommender, stats, tags
+from ratingflow.operators import (
+    approx, audits, cleaning, merge, ranking, recommender, retention, similarity, stats, tags,
+)
 from ratingflow.plans import flows
 from ratingflow.sources import uploads
 from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES
@@ -191,6 +193,11 @@ def links_coverage(spark: SparkSession, root: str) -> DataFrame:
     return audits.links_coverage(_clean(spark, root, "movies"), _clean(spark, root, "links"))
 
 
+def rater_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month in which users began to rate: how many still rate in each later month."""
+    return retention.rater_retention(_clean(spark, root, "ratings"))
+
+
 # ---------------------------------------------------------------- rankings
 
 def top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -229,6 +236,11 @@ def top_movies_per_year(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_per_year(_clean(spark, root, "ratings"), _clean(spark, root, "movies"))
 
 
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies whose ratings agree best with each movie's own, among users who rated both."""
+    return similarity.similar_movies(_clean(spark, root, "ratings"), _clean(spark, root, "movies"))
+
+
 # ---------------------------------------------------------------- tags
 
 def tag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -349,6 +361,13 @@ def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     return flows.bronze_to_silver(spark, root, os.path.join(fresh_dir(spark, "bronze_to_silver"), "silver"))
 
 
+def bronze_to_silver_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Raw CSV drops of all four tables parsed, cleaned and stored; every stored row as read back."""
+    silver = os.path.join(fresh_dir(spark, "bronze_to_silver_csv"), "silver")
+    flows.csv_drop_to_silver(_raw(spark, root, "bronze_csv"), silver)
+    return flows.silver_rows(spark, silver)
+
+
 def write_silver(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned tables as silver Parquet; (table, year, rows) read back."""
     silver = os.path.join(fresh_dir(spark, "write_silver"), "silver")

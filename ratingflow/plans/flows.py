@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ratingflow.operators import cleaning, ranking, recommender
-from ratingflow.sources.schemas import CORE_TABLES, SILVER_TABLES
+from ratingflow.sources import uploads
+from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES, SILVER_TABLES
 from ratingflow.sources.storage import cached, read_report, write_report, write_table
 from ratingflow.sources.tables import read_raw, read_raw_csv, read_table
 
@@ -99,6 +101,30 @@ def bronze_to_silver(spark: SparkSession, root: str, silver: str, fmt: str = "pa
     return cleaning.cleaning_audit(raw, stored)
 
 
+def csv_drop_to_silver(lines: DataFrame, silver: str) -> DataFrame:
+    """Parse the lines of a raw CSV drop (``file``, ``line_no``, ``text``), clean and write all four tables.
+
+    Returns the audit (table_name, rows_before, rows_after), where rows_before are parsed lines.
+    """
+    raw = {name: uploads.table_rows(lines, name, RAW_TABLES[name]) for name in CORE_TABLES}
+    write_silver(cleaning.clean_all(raw), silver)
+    stored = {name: read_silver(lines.sparkSession, silver, name) for name in CORE_TABLES}
+    return cleaning.cleaning_audit(raw, stored)
+
+
+def silver_rows(spark: SparkSession, silver: str) -> DataFrame:
+    """All rows of the four stored tables in one, with ``table_name``; columns that a table lacks are null."""
+    fields = {f.name: f.dataType for name in CORE_TABLES for f in SILVER_TABLES[name].fields}
+    columns = ["user_id", "movie_id", "title", "genres", "rating", "tag", "ts", "rating_date", "rating_year",
+               "tag_clean", "tag_time", "tag_year", "imdb_id", "tmdb_id"]
+    parts = []
+    for name in CORE_TABLES:
+        df, own = read_silver(spark, silver, name), SILVER_TABLES[name].fieldNames()
+        values = [(F.col(c) if c in own else F.lit(None)).cast(fields[c]).alias(c) for c in columns]
+        parts.append(df.select(F.lit(name).alias("table_name"), *values))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def gold_reports(top: DataFrame, clean_movies: DataFrame, n: int = 3) -> dict[str, DataFrame]:
     """The three rankings built on one top-rated list, each sorted in report order."""
     titled = ranking.with_titles(top, clean_movies)

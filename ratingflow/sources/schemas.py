@@ -33,6 +33,7 @@ RAW_TABLES: dict[str, StructType] = {
     "tags": TAGS,
     "links": LINKS,
     "csv_lines": CSV_LINES,
+    "bronze_csv": CSV_LINES,
 }
 
 # Cleaned tables as stored; the last column of ratings and tags is their partition.
