@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratingflow.operators import (
-    approx, audits, cleaning, merge, ranking, recommender, retention, similarity, stats, tags,
+    approx, audits, cleaning, evaluation, merge, ranking, recommender, retention, similarity, stats, tags,
 )
-from ratingflow.plans import flows
+from ratingflow.plans import compaction, flows
 from ratingflow.sources import uploads
 from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES
 from ratingflow.streaming import incremental
@@ -354,6 +354,19 @@ def recommendation_details(spark: SparkSession, root: str) -> DataFrame:
     return recommender.recommendation_details(recs, _clean(spark, root, "movies"))
 
 
+def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """How many movies that users went on to like the top-three lists hold, beside the most popular movies."""
+    split = recommender.materialize(_split(spark, root), "evaluation-split")
+    train = recommender.training_side(split)
+    recs = recommender.recommend(recommender.fit_als(train, materialized=True), 3)
+    return evaluation.evaluate_recommendations(recs, train, recommender.test_side(split))
+
+
+def tune_recommender(spark: SparkSession, root: str) -> DataFrame:
+    """Validation error of six recommender settings, and the best one's error on the test side."""
+    return evaluation.tune_recommender(_split(spark, root))
+
+
 # ---------------------------------------------------------------- flows
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -430,11 +443,24 @@ def ratings_upsert_from_uploads(spark: SparkSession, root: str) -> DataFrame:
     return merge.upsert_ratings(spark, silver, uploads.ratings_typed_scan(_raw(spark, root, "csv_lines")))
 
 
+def compact_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the small files that streams and a catalog upsert leave; rows and files per partition afterwards."""
+    out = fresh_dir(spark, "compact_silver")
+    silver = os.path.join(out, "silver")
+    for name, job in (("ratings", streaming.ratings_to_silver), ("tags", streaming.tags_to_silver)):
+        job(_stream(spark, root, name, 1), os.path.join(silver, name), os.path.join(out, "_progress", name))
+    catalog = os.path.join(silver, "movies")
+    merge.init_catalog(_clean(spark, root, "movies"), catalog)
+    merge.upsert_catalog(spark, catalog, uploads.movies_typed_scan(_raw(spark, root, "csv_lines")))
+    return compaction.compact_silver(spark, silver)
+
+
 # ---------------------------------------------------------------- streams
 
-def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     # A pattern for the table's own path: it takes in a single file as well as a folder of part files.
-    return streaming.read_stream(spark, os.path.join(root, f"{name}.parque[t]"), RAW_TABLES[name])
+    path = os.path.join(root, f"{name}.parque[t]")
+    return streaming.read_stream(spark, path, RAW_TABLES[name], max_files_per_trigger=files_per_batch)
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -462,6 +488,13 @@ def stream_tags_to_silver(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, silver, incremental.TAG_SCHEMA)
 
 
+def stream_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Uses, users and movies per normalised tag, kept current from streamed tags."""
+    out = fresh_dir(spark, "stream_tag_counts")
+    streaming.tag_counts(_stream(spark, root, "tags"), out, os.path.join(out, "_checkpoint"))
+    return incremental.tag_totals(spark, os.path.join(out, "counts"))
+
+
 def stream_movie_vote_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-movie votes and rounded means kept current from streamed ratings."""
     out = fresh_dir(spark, "stream_movie_vote_stats")

@@ -2,7 +2,7 @@
 
 The default split is a keyed hash of (seed, user, movie, ts), so each rating lands
 on the same side on any cluster layout and after any task retry; the seeded random
-split of the original job is kept as ``random_split``.
+split, which depends on that layout, is ``random_split``.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from ratingflow.sources.storage import fresh_dir
 
 DEFAULT_SEED = 42
 DEFAULT_TRAIN_PERCENT = 80
+ROWS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class AlsParams:
     """Explicit-feedback ALS settings.
 
     ``blocks`` is how many parts users, and movies, are dealt into: as many tasks share the fit.
+    Without it, the number follows the ratings.
     """
 
     rank: int = 10
@@ -33,7 +35,7 @@ class AlsParams:
     reg_param: float = 0.1
     nonnegative: bool = True
     seed: int = DEFAULT_SEED
-    blocks: int = 10
+    blocks: int | None = None
 
 
 def split_side(seed: int = DEFAULT_SEED, train_percent: int = DEFAULT_TRAIN_PERCENT):
@@ -77,18 +79,20 @@ def scored_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
     return warm.select("user_id", "movie_id", "ts", "rating")
 
 
-def _als_input(df: DataFrame) -> DataFrame:
+def _narrow(name: str) -> Column:
     # ALS takes 32-bit ids.  A larger one would wrap to another user's, so it stops the job.
-    def narrow(name: str) -> Column:
-        fits = F.col(name).isNull() | F.col(name).between(-(2**31), 2**31 - 1)
-        error = F.raise_error(F.lit(f"{name} does not fit into 32 bits, which ALS needs"))
-        return F.when(fits, F.col(name)).otherwise(error.cast("long")).cast("int").alias(name)
-
-    return df.select(
-        narrow("user_id"),
-        narrow("movie_id"),
-        F.col("rating").cast("float").alias("rating"),
-    )
+    fits = F.col(name).isNull() | F.col(name).between(-(2**31), 2**31 - 1)
+    error = F.raise_error(F.lit(f"{name} does not fit into 32 bits, which ALS needs"))
+    return F.when(fits, F.col(name)).otherwise(error.cast("long")).cast("int").alias(name)
+
+
+def _als_input(df: DataFrame) -> DataFrame:
+    return df.select(_narrow("user_id"), _narrow("movie_id"), F.col("rating").cast("float").alias("rating"))
+
+
+def als_blocks(rows: int) -> int:
+    """Ten blocks, or one for every million ratings if those are more."""
+    return max(10, -(-rows // ROWS_PER_BLOCK))
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -109,6 +113,10 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams(), materialized: boo
     so unless the caller says the input is already ``materialized`` (stored, cheap to
     scan) it is first written to the shared work area and read back.
     """
+    data = _als_input(train)
+    if not materialized:
+        data = materialize(data, "als-input")
+    blocks = params.blocks or als_blocks(data.count())
     als = ALS(
         userCol="user_id",
         itemCol="movie_id",
@@ -118,19 +126,18 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams(), materialized: boo
         regParam=params.reg_param,
         nonnegative=params.nonnegative,
         seed=params.seed,
-        numUserBlocks=params.blocks,
-        numItemBlocks=params.blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         coldStartStrategy="drop",
     )
-    data = _als_input(train)
-    return als.fit(data if materialized else materialize(data, "als-input"))
+    return als.fit(data)
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     """Score (user, movie) pairs with ``prediction``; pairs with a user or movie unseen
     in training are dropped (the model's cold-start strategy), which keeps exactly the
     rows of ``scored_pairs``."""
-    ids = pairs.withColumn("user_id", F.col("user_id").cast("int")).withColumn("movie_id", F.col("movie_id").cast("int"))
+    ids = pairs.withColumn("user_id", _narrow("user_id")).withColumn("movie_id", _narrow("movie_id"))
     return model.transform(ids)
 
 

@@ -7,11 +7,12 @@ each run in a fresh sub-folder, so that concurrent or repeated runs never collid
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +124,89 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluste
     )
 
 
+# ---------------------------------------------------------------- replacing that survives a stop
+#
+# When Spark replaces a partition, it deletes the old files before the new ones take their
+# place, and a stop in between loses both.  So the new rows are first written in full to a
+# folder beside the table, and a marker says that they are complete.  From then on the
+# replacement can be repeated, which ``finish_swaps`` does.
+
+COMPLETE, TAKEN = "_complete", "_taken"
+
+
+def _pending_root(path: str) -> str:
+    parent, name = os.path.split(path.rstrip("/"))
+    return os.path.join(parent, f"_pending-{name}")
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it knows it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def _mark(spark: SparkSession, folder: str, marker: str, text: str = "") -> None:
+    # Renaming makes the marker appear with all of its text or not at all.
+    fs, draft = _file_system(spark, os.path.join(folder, f"{marker}.draft"))
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(draft, spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, marker)))
+
+
+def _replace(df: DataFrame, path: str, partition_by: list[str], whole: bool) -> None:
+    mode = "static" if whole else "dynamic"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path)
+
+
+def _swap(df: DataFrame, path: str, partition_by: list[str], arrange: Callable[[DataFrame], DataFrame], whole: bool) -> None:
+    spark, schema = df.sparkSession, df.schema
+    pending = os.path.join(_pending_root(path), uuid.uuid4().hex)
+    df.write.partitionBy(*partition_by).parquet(pending)
+    _mark(spark, pending, COMPLETE, json.dumps({"schema": schema.json(), "by": partition_by, "whole": whole}))
+    _replace(arrange(spark.read.schema(schema).parquet(pending)), path, partition_by, whole)
+    fs, folder = _file_system(spark, pending)
+    fs.delete(folder, True)
+
+
+def swap_partitions(
+    df: DataFrame, path: str, partition_by: list[str], arrange: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> None:
+    """Like ``replace_partitions``, but a stop at any moment loses nothing once ``finish_swaps`` has run.
+
+    ``df`` may read the partitions that it replaces.  ``arrange`` deals the rows to the tasks
+    that write them.
+    """
+    _swap(df, path, partition_by, arrange, whole=False)
+
+
+def swap_table(df: DataFrame, path: str, partition_by: list[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
+    """Like ``swap_partitions``, but partitions that ``df`` lacks go."""
+    _swap(df, path, partition_by, arrange, whole=True)
+
+
+def finish_swaps(spark: SparkSession, path: str) -> int:
+    """Repeat replacements of ``path`` that a stop cut short; to be called before a job reads what it will change.
+
+    Rows that were never written in full are ignored.  Returns the number of replacements
+    repeated.  Their rows beside the table are marked as taken over and stay there, as only
+    the run that wrote them removes them.
+    """
+    fs, root = _file_system(spark, _pending_root(path))
+    repeated = 0
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        folder = status.getPath().toString()
+        there = {f.getPath().getName() for f in fs.listStatus(status.getPath())}
+        if COMPLETE in there and TAKEN not in there:
+            text = spark.read.text(os.path.join(folder, COMPLETE), wholetext=True).first()[0]
+            swap = json.loads(text)
+            rows = spark.read.schema(StructType.fromJson(json.loads(swap["schema"]))).parquet(folder)
+            _replace(rows, path, swap["by"], swap["whole"])
+            _mark(spark, folder, TAKEN)
+            repeated += 1
+    return repeated
+
+
 # CSV options shared by the report writer and reader: standard quoting with doubled
 # quotes, text kept exactly (outer spaces too), null as an empty field and an empty
 # string as "".
