@@ -142,7 +142,8 @@ def read_gold_report(spark: SparkSession, gold: str, name: str) -> DataFrame:
 def write_gold_reports(spark: SparkSession, reports: dict[str, DataFrame], gold: str) -> DataFrame:
     """Write each report to ``<gold>/<name>`` as one CSV file; return row counts read back."""
     for name, df in reports.items():
-        write_report(df, os.path.join(gold, name))
+        order = [F.col("category"), F.col("category_rank")] if "category_rank" in df.columns else ranking.rank_order()
+        write_report(df, os.path.join(gold, name), order)
     counts = [
         read_gold_report(spark, gold, name).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"))
         for name in reports

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -198,8 +198,9 @@ def finish_swaps(spark: SparkSession, path: str) -> int:
         folder = status.getPath().toString()
         there = {f.getPath().getName() for f in fs.listStatus(status.getPath())}
         if COMPLETE in there and TAKEN not in there:
-            text = spark.read.text(os.path.join(folder, COMPLETE), wholetext=True).first()[0]
-            swap = json.loads(text)
+            source = fs.open(spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, COMPLETE)))
+            swap = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+            source.close()
             rows = spark.read.schema(StructType.fromJson(json.loads(swap["schema"]))).parquet(folder)
             _replace(rows, path, swap["by"], swap["whole"])
             _mark(spark, folder, TAKEN)
@@ -238,13 +239,16 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a single UTF-8 CSV file with a header, keeping its row order.
+def write_report(df: DataFrame, path: str, order_by: list[Column] | None = None) -> None:
+    """Write ``df`` as a single UTF-8 CSV file with a header, its rows in the order of ``order_by``.
 
-    ``coalesce(1)`` concatenates the sorted partitions in order without a shuffle.
-    Reports are small ranked results; the rows were already reduced upstream.
+    They are sorted inside the one task that writes them, as Spark may hand over sorted
+    partitions in another order.  Reports are small ranked results, reduced upstream.
     """
-    df.coalesce(1).write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    one = df.repartition(1)
+    if order_by:
+        one = one.sortWithinPartitions(*order_by)
+    one.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ratingflow import jobs
-from ratingflow.operators import audits, cleaning, ranking, recommender, stats
+from ratingflow.operators import audits, cleaning, ranking, recommender, retention, similarity, stats
 from ratingflow.plans import flows
 from ratingflow.streaming import incremental
 from tests.conftest import duck, rows
@@ -29,6 +29,8 @@ CASES = {
     "user_genre_affinity": (jobs.user_genre_affinity, stats.USER_GENRE_AFFINITY_SQL),
     "genre_cooccurrence": (jobs.genre_cooccurrence, stats.GENRE_COOCCURRENCE_SQL),
     "genre_trends_per_year": (jobs.genre_trends_per_year, stats.GENRE_TRENDS_PER_YEAR_SQL),
+    "rater_retention": (jobs.rater_retention, retention.RATER_RETENTION_SQL),
+    "similar_movies": (jobs.similar_movies, similarity.SIMILAR_MOVIES_SQL),
     "rating_key_conflicts": (jobs.rating_key_conflicts, audits.RATING_KEY_CONFLICTS_SQL),
     "top_rated_movies": (jobs.top_rated_movies, ranking.TOP_RATED_MOVIES_SQL),
     "top_rated_with_titles": (jobs.top_rated_with_titles, ranking.TOP_RATED_WITH_TITLES_SQL),

@@ -81,7 +81,7 @@ def test_report_text_is_exact(spark):
         [(1, " padded ", 4.2), (2, 'say "hi", ok', 4.0), (3, "Ñandú Łódź", None), (4, "", 3.5), (5, None, 1.0)],
         "id long, text string, v double",
     )
-    write_report(df.orderBy("id"), path)
+    write_report(df.orderBy(F.desc("id")), path, [F.col("id")])
     text = open(glob.glob(os.path.join(path, "*.csv"))[0], encoding="utf-8").read().splitlines()
     assert text[0] == "id,text,v"
     assert text[1:] == ["1, padded ,4.2", '2,"say ""hi"", ok",4.0', "3,Ñandú Łódź,", '4,"",3.5', "5,,1.0"]
