@@ -53,7 +53,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     the table repeats the work before it.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # texts take a third less than by default
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

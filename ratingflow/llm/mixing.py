@@ -154,6 +154,7 @@ def mix(df: DataFrame, seed: int = 7, **options) -> DataFrame:
     )
     texts = numbered.select("row", "document.doc_id", "document.source", "document.text")
     plan = plan_mix(texts, seed=seed, row=F.col("row"), **options).where(F.size("shards") > 0).select("row", "shards")
+    plan = stored(plan, "mix-plan")  # its size is known then, so texts move for the join only if it is large
     taken = numbered.join(plan, "row").select("row", "document", F.posexplode("shards").alias("time", "shard"))
     return (
         taken.withColumn("chance", F.xxhash64(F.lit(seed), "shard", "time", "document.doc_id", "document.text"))
