@@ -51,7 +51,8 @@ def compact_catalog(spark: SparkSession, path: str, max_rows: int = MAX_ROWS_PER
     finish_swaps(spark, path)
     rows = merge.read_catalog(spark, path)
     files = max(1, math.ceil(rows.count() / max_rows))
-    if len(spark.read.parquet(path).inputFiles()) <= files:
+    stored = spark.read.parquet(path)
+    if len(stored.inputFiles()) <= files and stored.select(merge.GENERATION).distinct().count() == 1:
         return False
     current = rows.withColumn(merge.GENERATION, F.lit(merge.current_generation(spark, path)))
     swap_table(current, path, [merge.GENERATION], lambda df: df.repartition(files))
