@@ -21,7 +21,7 @@ from ratingflow.sources import uploads
 from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES
 from ratingflow.streaming import incremental
 from ratingflow.streaming import jobs as streaming
-from ratingflow.sources.storage import cached, fresh_dir, typed, write_table
+from ratingflow.sources.storage import cached, fresh_dir, materialize, typed, write_table
 from ratingflow.sources.tables import read_raw
 
 
@@ -356,7 +356,7 @@ def recommendation_details(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """How many movies that users went on to like the top-three lists hold, beside the most popular movies."""
-    split = recommender.materialize(_split(spark, root), "evaluation-split")
+    split = materialize(_split(spark, root), "evaluation-split")
     train = recommender.training_side(split)
     recs = recommender.recommend(recommender.fit_als(train, materialized=True), 3)
     return evaluation.evaluate_recommendations(recs, train, recommender.test_side(split))
@@ -388,16 +388,15 @@ def write_silver(spark: SparkSession, root: str) -> DataFrame:
     return flows.silver_summary(spark, silver)
 
 
-def _silver(spark: SparkSession, root: str, label: str) -> str:
+def _silver(spark: SparkSession, root: str, label: str, names: tuple[str, ...] = ("movies", "ratings")) -> str:
     out = fresh_dir(spark, label)
-    silver = os.path.join(out, "silver")
-    flows.write_silver(cleaning.clean_all(flows.read_raw_tables(spark, root)), silver)
+    flows.write_silver({name: _clean(spark, root, name) for name in names}, os.path.join(out, "silver"))
     return out
 
 
 def silver_year_slice_counts(spark: SparkSession, root: str) -> DataFrame:
     """All stored ratings and those of 2018, reading only the 2018 partition."""
-    out = _silver(spark, root, "silver_year_slice_counts")
+    out = _silver(spark, root, "silver_year_slice_counts", ("ratings",))
     return flows.silver_year_slice_counts(spark, os.path.join(out, "silver"), 2018)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.cleaning import CLEAN_RATINGS_SQL
 from ratingflow.operators.ranking import enrich
-from ratingflow.sources.storage import fresh_dir
+from ratingflow.sources.storage import materialize
 
 DEFAULT_SEED = 42
 DEFAULT_TRAIN_PERCENT = 80
@@ -95,17 +95,6 @@ def als_blocks(rows: int) -> int:
     return max(10, -(-rows // ROWS_PER_BLOCK))
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in the shared work area and read it back.
-
-    Cuts the lineage: later readers scan compact Parquet instead of recomputing the
-    plan, and the files survive the loss of an executor.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def fit_als(train: DataFrame, params: AlsParams = AlsParams(), materialized: bool = False) -> ALSModel:
     """Fit explicit-feedback ALS on the training ratings (an action).
 

@@ -157,8 +157,8 @@ def user_rating_bias(clean_ratings: DataFrame) -> DataFrame:
 
     A user's bias is how much they rate above or below each movie's average, a common
     baseline term in recommenders.  Movie means come from a per-movie aggregate (one
-    row per movie) joined back to the ratings; a hot movie is split by adaptive skew
-    handling if the aggregate is too large to broadcast.
+    row per movie) joined back to the ratings.  If they are too many to broadcast, all
+    ratings of a movie meet in one task.
     """
     means = clean_ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
     joined = enrich(clean_ratings.select("user_id", "movie_id", "rating"), means, "movie_id", "inner")
@@ -203,7 +203,8 @@ def user_genre_affinity(clean_ratings: DataFrame, clean_movies: DataFrame) -> Da
     """Per (user, genre): vote_count (re-ratings count), distinct movies, mean rating.
 
     Ratings are first reduced to one row per (user, movie); the join to genres then
-    works on pairs, and adaptive execution splits a skewed movie's partition.
+    works on pairs.  If the genres are too many to broadcast, all pairs of a movie meet in
+    one task.
     """
     pairs = clean_ratings.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n"),

@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from ratingflow.operators import cleaning, ranking, recommender
 from ratingflow.sources import uploads
 from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES, SILVER_TABLES
-from ratingflow.sources.storage import cached, read_report, write_report, write_table
+from ratingflow.sources.storage import cached, materialize, read_report, write_report, write_table
 from ratingflow.sources.tables import read_raw, read_raw_csv, read_table
 
 SILVER_PARTITIONS = {"ratings": "rating_year", "tags": "tag_year"}
@@ -196,7 +196,7 @@ def train_and_evaluate(clean_ratings: DataFrame, params: recommender.AlsParams =
     side sizes and scoring all scan it instead of re-cleaning the ratings; count and
     RMSE of the scored pairs come from one aggregate over the predictions.
     """
-    split = recommender.materialize(recommender.hash_split(clean_ratings), "als-split")
+    split = materialize(recommender.hash_split(clean_ratings), "als-split")
     model = recommender.fit_als(recommender.training_side(split), params, materialized=True)
     sides = {r.side: r.n for r in split.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
     predictions = recommender.predict(model, recommender.test_side(split))
