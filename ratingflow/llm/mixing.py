@@ -9,6 +9,7 @@ sources' shares in a shard follow the multivariate hypergeometric distribution.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,8 @@ from ratingflow.llm.common import WORD, stored, whole_text
 
 WEIGHTS = (3, 1, 2)  # by the sources' order, repeating
 SLICES = 1024  # parts of a source whose documents are put in order apart from each other
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 17  # at least
+MOST_BLOCKS = 1 << 17  # of all sources; blocks grow beyond it, so the tables about them stay small
 SHARD_BLOCKS = 16  # at most, on average
 
 
@@ -59,7 +61,7 @@ def source_targets(
 def deal_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """The shard of every block of every source: ``no``, ``block``, ``shard``.
 
-    One row stands for ``block_words`` words, so the tree's root stays small.
+    One row stands for a whole block, so even the tree's root is a small table.
     """
     last = F.greatest(F.ceil(F.col("target") / block_words).cast("int") - 1, F.lit(0))
     blocks = sources.select("no", F.explode(F.sequence(F.lit(0), last)).alias("block"))
@@ -78,44 +80,44 @@ def deal_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
     return stored(node, "mix-blocks")
 
 
-def plan_mix(
-    df: DataFrame,
-    weights: Sequence[float] = WEIGHTS,
-    share: float = 1.5,
-    most: int = 2,
-    block_words: int = BLOCK_WORDS,
-    shard_blocks: int = SHARD_BLOCKS,
-    seed: int = 7,
-    row: Column | None = None,
-) -> DataFrame:
-    """What the mix takes of each row of ``df``.
+def _chance(seed: int, doc_id: str, text: str) -> Column:
+    """A document's place in its source's random order, which doesn't depend on how the table is scanned."""
+    return F.xxhash64(F.lit(seed), F.col(doc_id), whole_text(text))
 
-    Returns ``row``, ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (its
-    source's, in words), ``shards`` (the output shard of each time the document is taken)
-    and ``taken`` (words, repeats counted).  Documents are taken whole, ``most`` times at
-    most, so a source misses its target by half a document or less.  A null text has no
-    words and a null source is a source of its own.  The random order comes from ids and texts,
-    so reruns agree however the table is scanned.  ``row`` may give the rows' numbers.
+
+def _slice(chance: str) -> Column:
+    return F.pmod(F.col(chance), F.lit(SLICES))
+
+
+def _lay_out(
+    df: DataFrame, weights: Sequence[float], share: float, most: int, block_words: int, shard_blocks: int, seed: int, row: Column
+) -> tuple[DataFrame, int]:
+    """Every row's place in the order of its source, with its ``blocks`` and their ``shards``, null where it isn't taken.
+
+    Also returns how many times larger than ``block_words`` the blocks had to be.
     """
     sizes = stored(
         df.select(
-            (F.monotonically_increasing_id() if row is None else row).alias("row"),
+            row.alias("row"),
             "doc_id",
             "source",
-            F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("chance"),
+            _chance(seed, "doc_id", "text").alias("chance"),
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
         ),
         "mix-sizes",
     )
     sources = stored(source_targets(sizes, weights, share, most), "mix-sources")
-    blocks = deal_blocks(sources, block_words, shard_blocks, seed)
+    words = sources.agg(F.sum("target")).first()[0] or 0
+    growth = max(1, math.ceil(words / MOST_BLOCKS / block_words))
+    block_words *= growth
+    dealt = deal_blocks(sources, block_words, shard_blocks, seed)
 
     # A running total over each source in random order: first over slices of it, then within each slice.
     rows = (
         sizes.withColumnRenamed("source", "of")
         .join(sources, F.col("of").eqNullSafe(F.col("source")))
         .drop("of")
-        .withColumn("slice", F.pmod("chance", F.lit(SLICES)))
+        .withColumn("slice", _slice("chance"))
     )
     before = F.sum("words").over(Window.partitionBy("no").orderBy("slice")) - F.col("words")
     slices = (
@@ -128,11 +130,35 @@ def plan_mix(
     for time in range(most):
         start = F.col("at") + time * F.col("source_size")
         taken = start + F.col("size") / 2 < F.col("target")
-        shard = blocks.select("no", F.col("block").alias(f"block{time}"), F.col("shard").alias(f"shard{time}"))
+        shard = dealt.select("no", F.col("block").alias(f"block{time}"), F.col("shard").alias(f"shard{time}"))
         block = F.when(taken, F.floor(start / block_words).cast("int"))
         placed = placed.withColumn(f"block{time}", block).join(shard, ["no", f"block{time}"], "left")
-    return placed.withColumn("shards", F.array_compact(F.array(*[f"shard{t}" for t in range(most)]))).select(
-        "row",
+    blocks, shards = (F.array(*[f"{kind}{t}" for t in range(most)]) for kind in ("block", "shard"))
+    return placed.withColumn("blocks", blocks).withColumn("shards", F.array_compact(shards)), growth
+
+
+def plan_mix(
+    df: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = 1.5,
+    most: int = 2,
+    block_words: int = BLOCK_WORDS,
+    shard_blocks: int = SHARD_BLOCKS,
+    seed: int = 7,
+) -> DataFrame:
+    """What the mix takes of each row of ``df``.
+
+    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (its
+    source's, in words), ``shards`` (the output shard of each time the document is taken)
+    and ``taken`` (words, repeats counted).  Documents are taken whole, ``most`` times at
+    most, so a source misses its target by half a document or less.  A null text has no
+    words and a null source is a source of its own.  Repeated rows are taken apart from each
+    other, an empty table gives an empty plan, and other columns play no part.  The random order
+    comes from ids and texts, so reruns agree however the table is scanned.
+    """
+    number = F.monotonically_increasing_id()
+    placed, _ = _lay_out(df, weights, share, most, block_words, shard_blocks, seed, number)
+    return placed.select(
         "doc_id",
         "source",
         "size",
@@ -143,22 +169,46 @@ def plan_mix(
     )
 
 
-def mix(df: DataFrame, seed: int = 7, **options) -> DataFrame:
-    """The mixed documents, with the columns of ``df``: each as often as the mix takes it.
+def mix(
+    df: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = 1.5,
+    most: int = 2,
+    block_words: int = BLOCK_WORDS,
+    shard_blocks: int = SHARD_BLOCKS,
+    seed: int = 7,
+) -> DataFrame:
+    """The mixed documents, with the columns of ``df``: each as often as ``plan_mix`` takes it.
 
-    Every shard's documents stand together, in random order.  The numbered rows are stored,
-    as another scan could number them differently.
+    Every shard's documents stand together, in random order.  A block is a stretch of its
+    source's random order, so a short table of where stretches begin and end tells each
+    document its shards, and texts move only once, to their shards.  The numbered rows are
+    stored, as another scan could number them differently.
     """
     numbered = stored(
         df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered"
     )
     texts = numbered.select("row", "document.doc_id", "document.source", "document.text")
-    plan = plan_mix(texts, seed=seed, row=F.col("row"), **options).where(F.size("shards") > 0).select("row", "shards")
-    plan = stored(plan, "mix-plan")  # its size is known then, so texts move for the join only if it is large
-    taken = numbered.join(plan, "row").select("row", "document", F.posexplode("shards").alias("time", "shard"))
+    placed, growth = _lay_out(texts, weights, share, most, block_words, shard_blocks, seed, F.col("row"))
+    place = F.struct("chance", "row")
+    stretches = stored(
+        placed.where(F.size("shards") > 0)
+        .groupBy("source", "slice", "blocks", "shards")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .drop("blocks"),
+        "mix-stretches",
+    )
+    rows = numbered.withColumn("chance", _chance(seed, "document.doc_id", "document.text")).withColumn("part", _slice("chance"))
+    inside = (
+        F.col("document.source").eqNullSafe(F.col("source"))
+        & (F.col("part") == F.col("slice"))
+        & place.between(F.col("first"), F.col("last"))
+    )
+    taken = rows.join(stretches, inside).select("row", "document", "chance", F.posexplode("shards").alias("time", "shard"))
     return (
-        taken.withColumn("chance", F.xxhash64(F.lit(seed), "shard", "time", "document.doc_id", "document.text"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", "chance")
+        taken.withColumn("chance", F.xxhash64("chance", "shard", "time"))
+        .withColumn("part", F.pmod("chance", F.lit(growth)))  # shards of larger blocks are spread over tasks
+        .repartition("shard", "part")
+        .sortWithinPartitions("shard", "part", "chance")
         .select("document.*")
     )

@@ -179,6 +179,21 @@ def test_mix_meets_targets(spark, odd_documents):
     assert mixing.plan_mix(odd_documents.limit(0)).count() == 0
 
 
+def test_mixed_documents_follow_the_plan(spark, odd_documents, monkeypatch):
+    """Texts meet their shards by their place in the random order: none is lost or taken too often."""
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 20)  # blocks must grow, and shards be spread over tasks
+    rng = random.Random(16)
+    rows = [(i, prose(rng, rng.randint(0, 60)), "", None if i % 5 == 0 else f"s{i % 5 // 2}", "") for i in range(600)]
+    docs = spark.createDataFrame(rows + rows[:40], SCHEMA)  # repeated rows tie in the order
+    for df in (docs, odd_documents, odd_documents.limit(0)):
+        plan = Counter()
+        for r in mixing.plan_mix(df, block_words=100).collect():
+            plan[r.doc_id, r.source] += len(r.shards)
+        mixed = mixing.mix(df, block_words=100)
+        assert mixed.columns == df.columns
+        assert Counter((r.doc_id, r.source) for r in mixed.collect()) == +plan
+
+
 def test_rows_stay_the_same_when_scans_differ(spark, tmp_path):
     """Scans cut into other parts number the rows differently."""
     rng = random.Random(11)
