@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratingflow.operators import (
-    approx, audits, cleaning, evaluation, merge, ranking, recommender, retention, similarity, stats, tags,
+    approx, audits, cleaning, documents, evaluation, features, history, merge, ranking, recommender, retention,
+    similarity, stats, tags,
 )
 from ratingflow.plans import compaction, flows
 from ratingflow.sources import uploads
@@ -198,6 +199,11 @@ def rater_retention(spark: SparkSession, root: str) -> DataFrame:
     return retention.rater_retention(_clean(spark, root, "ratings"))
 
 
+def rating_features_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each rating beside what was known of its user and movie at that moment."""
+    return features.rating_features_as_of(_clean(spark, root, "ratings"))
+
+
 # ---------------------------------------------------------------- rankings
 
 def top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -426,6 +432,13 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return flows.full_refresh(spark, root, fresh_dir(spark, "full_refresh"))
 
 
+def export_movie_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON document per catalog movie with its genres, votes, tags and external ids, as read back."""
+    path = os.path.join(fresh_dir(spark, "export_movie_documents"), "documents")
+    found = documents.movie_documents(*(_clean(spark, root, name) for name in ("movies", "ratings", "tags", "links")))
+    return documents.export_documents(spark, found, path)
+
+
 # ---------------------------------------------------------------- merges of uploads
 
 def movie_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -435,6 +448,13 @@ def movie_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merge.upsert_catalog(spark, path, uploads.movies_typed_scan(_raw(spark, root, "csv_lines")))
 
 
+def movie_catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each movie's title and genres, from the catalog and its uploads."""
+    path = os.path.join(fresh_dir(spark, "movie_catalog_history"), "history")
+    history.init_history(_clean(spark, root, "movies"), path)
+    return history.record_uploads(spark, path, uploads.movies_typed_scan(_raw(spark, root, "csv_lines")))
+
+
 def ratings_upsert_from_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Apply uploaded rating lines to stored silver ratings; the merged table."""
     silver = os.path.join(fresh_dir(spark, "ratings_upsert_from_uploads"), "ratings")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.cleaning import CLEAN_RATINGS_SQL
+from ratingflow.operators.joins import join_spread
 from ratingflow.operators.ranking import enrich
 from ratingflow.sources.storage import materialize
 
@@ -75,7 +76,7 @@ def scored_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test ratings whose user and movie both have training rows (no cold start)."""
     users = train.select("user_id").distinct()
     movies = train.select("movie_id").distinct()
-    warm = test.join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
+    warm = join_spread(test.join(users, "user_id", "left_semi"), movies, "movie_id", "left_semi")
     return warm.select("user_id", "movie_id", "ts", "rating")
 
 
@@ -184,7 +185,7 @@ def baseline_rmse(train: DataFrame, scored: DataFrame) -> DataFrame:
     """
     global_mean = train.select(F.avg("rating")).scalar()
     movie_mean = train.groupBy("movie_id").agg(F.avg("rating").alias("m"))
-    j = scored.join(movie_mean, "movie_id", "inner")
+    j = join_spread(scored, movie_mean, "movie_id")
     return j.agg(
         F.count(F.lit(1)).alias("scored_count"),
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("m"), 2))).alias("rmse_movie_mean"),

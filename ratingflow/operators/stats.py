@@ -21,6 +21,7 @@ from ratingflow.functions.expressions import (
     rounded_mean,
 )
 from ratingflow.operators.cleaning import CLEAN_MOVIES_SQL, CLEAN_RATINGS_SQL
+from ratingflow.operators.joins import join_spread
 from ratingflow.operators.ranking import enrich, rating_stats
 
 
@@ -157,11 +158,10 @@ def user_rating_bias(clean_ratings: DataFrame) -> DataFrame:
 
     A user's bias is how much they rate above or below each movie's average, a common
     baseline term in recommenders.  Movie means come from a per-movie aggregate (one
-    row per movie) joined back to the ratings.  If they are too many to broadcast, all
-    ratings of a movie meet in one task.
+    row per movie) joined back to the ratings, those of a very popular movie in parts.
     """
     means = clean_ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
-    joined = enrich(clean_ratings.select("user_id", "movie_id", "rating"), means, "movie_id", "inner")
+    joined = join_spread(clean_ratings.select("user_id", "movie_id", "rating"), means, "movie_id")
     return joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rating_count"),
         F.avg(F.col("rating") - F.col("movie_mean")).alias("bias"),
@@ -203,14 +203,13 @@ def user_genre_affinity(clean_ratings: DataFrame, clean_movies: DataFrame) -> Da
     """Per (user, genre): vote_count (re-ratings count), distinct movies, mean rating.
 
     Ratings are first reduced to one row per (user, movie); the join to genres then
-    works on pairs.  If the genres are too many to broadcast, all pairs of a movie meet in
-    one task.
+    works on pairs, those of a very popular movie in parts.
     """
     pairs = clean_ratings.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("rating").alias("s"),
     )
-    joined = enrich(pairs, movie_genres(clean_movies), "movie_id", "inner")
+    joined = join_spread(pairs, movie_genres(clean_movies), "movie_id")
     return joined.groupBy("user_id", "genre").agg(
         F.sum("n").cast("long").alias("vote_count"),
         F.count(F.lit(1)).alias("movie_count"),
