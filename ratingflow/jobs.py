@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratingflow.operators import (
-    approx, audits, cleaning, documents, evaluation, features, history, merge, ranking, recommender, retention,
+    approx, audits, cleaning, cold_start, documents, evaluation, features, history, merge, ranking, recommender, retention,
     similarity, stats, tags,
 )
-from ratingflow.plans import compaction, flows
+from ratingflow.plans import compaction, daily_load, flows
 from ratingflow.sources import uploads
 from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES
 from ratingflow.streaming import incremental
@@ -373,6 +373,16 @@ def tune_recommender(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.tune_recommender(_split(spark, root))
 
 
+def predict_cold_start_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted ratings of the test pairs whose user or movie is new, as read back; their errors are stored beside."""
+    out = fresh_dir(spark, "predict_cold_start_ratings")
+    split = materialize(_split(spark, root), "cold-start-split")
+    write_table(cold_start.predict_cold_start(split, _clean(spark, root, "movies")), os.path.join(out, "predictions"))
+    predictions = spark.read.parquet(os.path.join(out, "predictions"))
+    write_table(cold_start.cold_start_errors(predictions), os.path.join(out, "errors"))
+    return predictions
+
+
 # ---------------------------------------------------------------- flows
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -474,6 +484,23 @@ def compact_silver(spark: SparkSession, root: str) -> DataFrame:
     return compaction.compact_silver(spark, silver)
 
 
+def load_daily_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Load all uploaded files into stored silver tables; what each upload day changed."""
+    out = fresh_dir(spark, "load_daily_uploads")
+    silver = os.path.join(out, "silver")
+    flows.write_silver({"ratings": _clean(spark, root, "ratings")}, silver)
+    merge.init_catalog(_clean(spark, root, "movies"), os.path.join(silver, "movies"))
+    lines = _raw(spark, root, "csv_lines")
+    return daily_load.load_uploads(spark, lines, silver, os.path.join(out, "gold"), os.path.join(out, "loads"))
+
+
+def merge_duplicate_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Store the silver tables with one movie id per film; the votes this moved, per id of a film with several."""
+    out = fresh_dir(spark, "merge_duplicate_movies")
+    clean = {name: _clean(spark, root, name) for name in CORE_TABLES}
+    return flows.merge_duplicates(clean, os.path.join(out, "silver"), os.path.join(out, "film_ids"))
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,8 +7,11 @@ split, which depends on that layout, is ``random_split``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from ratingflow.sources.storage import materialize
 DEFAULT_SEED = 42
 DEFAULT_TRAIN_PERCENT = 80
 ROWS_PER_BLOCK = 1_000_000
+SENT_BYTES = 64 << 20  # of movie factors that may go to every task
+SEARCH_BLOCK = 1024  # users, and movies, whose scores are computed at a time
 
 
 @dataclass(frozen=True)
@@ -148,8 +153,14 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(movies)
 
 
-def recommend(model: ALSModel, k: int = 3) -> DataFrame:
-    """Top k movies per training user: (user_id, recommendations array<struct<movie_id, rating>>)."""
+def recommend(model: ALSModel, k: int = 3, most_bytes: int = SENT_BYTES) -> DataFrame:
+    """Top k movies per training user: (user_id, recommendations array<struct<movie_id, rating>>).
+
+    If the movies' factors take ``most_bytes`` or less, every task gets them, and searches them for
+    its users.  Beyond that, users and movies meet block by block.
+    """
+    if model.itemFactors.count() * (model.rank + 1) * 4 <= most_bytes:
+        return _search_movies(model, k)
     recs = model.recommendForAllUsers(k)
     entries = F.transform(
         F.col("recommendations"),
@@ -158,6 +169,48 @@ def recommend(model: ALSModel, k: int = 3) -> DataFrame:
     return recs.select(F.col("user_id").cast("bigint").alias("user_id"), entries.alias("recommendations"))
 
 
+def best_movies(users: np.ndarray, movies: np.ndarray, k: int, block: int = SEARCH_BLOCK) -> tuple[np.ndarray, np.ndarray, int]:
+    """Places and scores of each user's k best movies, and the number of products this took.
+
+    ``movies`` are ordered by length, the longest first.  No score exceeds the product of both
+    lengths, so a user's search ends once that can't beat the k-th best movie found.
+    """
+    k = min(k, len(movies))
+    places, scores = np.zeros((len(users), k), np.int64), np.full((len(users), k), -np.inf, np.float32)
+    lengths, reach = (np.linalg.norm(x.astype(np.float64), axis=1) for x in (users, movies))
+    searching, products = np.arange(len(users)), 0
+    for start in range(0, len(movies), block):
+        # The margin covers what single precision rounds off.
+        searching = searching[lengths[searching] * reach[start] * (1 + 1e-5) >= scores[searching, -1]]
+        if not searching.size:
+            break
+        part = users[searching] @ movies[start : start + block].T
+        products += part.size
+        both = np.hstack([scores[searching], part])
+        at = np.hstack([places[searching], np.broadcast_to(np.arange(start, start + part.shape[1]), part.shape)])
+        best = np.argsort(-both, axis=1, kind="stable")[:, :k]
+        scores[searching], places[searching] = (np.take_along_axis(x, best, 1) for x in (both, at))
+    return places, scores, products
+
+
+def _search_movies(model: ALSModel, k: int) -> DataFrame:
+    found = model.itemFactors.toPandas()  # its size is checked by the caller
+    factors = np.array(found["features"].tolist(), np.float32).reshape(len(found), model.rank)
+    order = np.lexsort((found["id"], -np.linalg.norm(factors, axis=1)))
+    sent = model.itemFactors.sparkSession.sparkContext.broadcast((found["id"].to_numpy(np.int64)[order], factors[order]))
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, movies = sent.value
+        for frame in frames:
+            for start in range(0, len(frame), SEARCH_BLOCK):
+                part = frame.iloc[start : start + SEARCH_BLOCK]
+                places, scores, _ = best_movies(np.array(part["features"].tolist(), np.float32), movies, k)
+                yield pd.DataFrame({"user_id": part["id"], "movie_id": list(ids[places]), "rating": list(scores)})
+
+    lists = model.userFactors.mapInPandas(search, "user_id bigint, movie_id array<bigint>, rating array<float>")
+    return lists.select("user_id", F.arrays_zip("movie_id", "rating").alias("recommendations"))
+
+
 def recommendation_details(recs: DataFrame, clean_movies: DataFrame, max_user_id: int | None = None) -> DataFrame:
     """One row per (user, recommended movie) with title, genres and the score rounded
     to 2 places; movies outside the catalog keep null attributes."""

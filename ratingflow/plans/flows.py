@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from ratingflow.operators import cleaning, ranking, recommender
+from ratingflow.operators import cleaning, duplicates, ranking, recommender
 from ratingflow.sources import uploads
+from ratingflow.sources.erasures import without_erased
 from ratingflow.sources.schemas import CORE_TABLES, RAW_TABLES, SILVER_TABLES
 from ratingflow.sources.storage import cached, materialize, read_report, write_report, write_table
 from ratingflow.sources.tables import read_raw, read_raw_csv, read_table
@@ -61,10 +62,13 @@ def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dic
 def write_silver(clean: dict[str, DataFrame], silver: str) -> None:
     """Write cleaned tables as Parquet: movies and links flat, facts by year.
 
-    Each table is overwritten as a whole, so years that the new data lacks disappear.
+    Each table is overwritten as a whole, so years that the new data lacks disappear.  Users
+    once erased from this layer stay out.
     """
     for name, df in clean.items():
         part = SILVER_PARTITIONS.get(name)
+        if part:
+            df = without_erased(df, silver)
         write_table(df, os.path.join(silver, name), [part] if part else None, SILVER_CLUSTER if part else None)
 
 
@@ -112,6 +116,25 @@ def csv_drop_to_silver(lines: DataFrame, silver: str) -> DataFrame:
     return cleaning.cleaning_audit(raw, stored)
 
 
+def merge_duplicates(clean: dict[str, DataFrame], silver: str, ids: str) -> DataFrame:
+    """Write cleaned tables as silver with one movie id per film, and the ids that were replaced to ``ids``.
+
+    Returns (movie_id, canonical_id, id_count, own_votes, film_votes) of every movie whose film
+    has several ids.
+    """
+    spark = clean["movies"].sparkSession
+    write_table(duplicates.film_ids(clean["movies"], clean["links"]), ids)
+    films = spark.read.parquet(ids)
+    merged = {
+        "movies": duplicates.merge_movies(clean["movies"], films),
+        "ratings": duplicates.merge_ratings(clean["ratings"], films),
+        "tags": duplicates.merge_tags(clean["tags"], films),
+        "links": duplicates.merge_links(clean["links"], films),
+    }
+    write_silver(merged, silver)
+    return duplicates.vote_changes(films, clean["ratings"], read_silver(spark, silver, "ratings"))
+
+
 def silver_rows(spark: SparkSession, silver: str) -> DataFrame:
     """All rows of the four stored tables in one, with ``table_name``; columns that a table lacks are null."""
     fields = {f.name: f.dataType for name in CORE_TABLES for f in SILVER_TABLES[name].fields}
