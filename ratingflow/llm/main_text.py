@@ -9,6 +9,7 @@ give the content nodes, and the article is the part of the page that holds these
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -25,10 +26,13 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 # Elements that never hold an article's text.
-DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea menu dialog iframe object svg "
-    "canvas audio video".split()
+DROPPED = frozenset("head footer aside menu dialog".split())
+# The same, but these may stand inside a line of text, which goes on after them.
+SILENT = frozenset(
+    "script style noscript template button select textarea iframe object svg canvas audio video".split()
 )
+# Elements that speak against their text, unless they hold most of the page: some pages are one large form.
+DOUBTFUL = frozenset({"nav", "form"})
 # Words of class, id or role that speak against an element: its text needs better ratios to count as content.
 BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -60,19 +64,14 @@ PENALTY = 0.02  # what is left of a score under a marked element
 
 @dataclass(eq=False)
 class Element:
-    """An open or closed element: its tag, parent and place in the tree."""
+    """An element: its tag, parent, the number of its path, and the page's blocks ``first`` to ``end`` that it holds."""
 
     tag: str
     parent: Element | None
     beside: bool
-    path: str = ""
-    marked: bool = False
-
-    def ancestors(self) -> list[Element]:
-        found: list[Element] = [self]
-        while found[-1].parent:
-            found.append(found[-1].parent)
-        return found[::-1]
+    path: int = 0
+    first: int = 0
+    end: int = 0
 
 
 @dataclass
@@ -91,7 +90,9 @@ class PageParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", None, False)]
-        self.links = 0
+        self.n_open = Counter()
+        self.paths: dict[tuple[int, str], int] = {}
+        self.marked: list[Element] = []
         self.blocks: list[Block] = []
         self.block: Block | None = None
 
@@ -103,10 +104,14 @@ class PageParser(HTMLParser):
             self.block = None
 
     def _close(self, at: int) -> None:
-        self.links -= sum(e.tag == "a" for e in self.open[at:])
+        for element in self.open[at:]:
+            self.n_open[element.tag] -= 1
+            element.end = len(self.blocks)
         del self.open[at:]
 
     def _close_nearest(self, tags: set[str], limits: set[str]) -> None:
+        if not any(self.n_open[tag] for tag in tags):
+            return None
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in tags:
                 return self._close(at)
@@ -115,10 +120,11 @@ class PageParser(HTMLParser):
         return None
 
     def handle_starttag(self, tag, attrs):
+        parent = self.open[-1]
         if tag in INLINE:
-            if tag == "br" and self.block:
+            if tag == "br" and self.block and not parent.beside:
                 self.block.parts.append(" ")
-        else:
+        elif tag not in SILENT and not self._silent():
             self._end_block()
             self._close_nearest({"p"}, {"td", "th", "button", "object", "table"})
             if tag in SIBLINGS:
@@ -128,19 +134,29 @@ class PageParser(HTMLParser):
         if tag in VOID:
             return
         parent = self.open[-1]
-        beside, names = parent.beside or tag in DROPPED, []
+        beside, names = parent.beside or tag in DROPPED or tag in SILENT, []
         if attrs and not beside:
             given = dict(attrs)
             names = NAME.findall(" ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
             beside = "hidden" in given
         if tag == "header" and not beside:
-            beside = not any(e.tag in ARTICLE for e in self.open)
-        path = parent.path if tag in INLINE else f"{parent.path}/{'.'.join([tag, *names[:1]])}"
-        self.open.append(Element(tag, parent, beside, path, tag not in UNMARKED and not BESIDE.isdisjoint(names)))
-        self.links += tag == "a"
+            beside = not any(self.n_open[t] for t in ARTICLE)
+        path = parent.path
+        if tag not in INLINE:
+            path = self.paths.setdefault((path, ".".join([tag, *names[:1]])), len(self.paths) + 1)
+        element = Element(tag, parent, beside, path, len(self.blocks))
+        self.open.append(element)
+        self.n_open[tag] += 1
+        if tag in DOUBTFUL or not (tag in INLINE or tag in UNMARKED or BESIDE.isdisjoint(names)):
+            self.marked.append(element)
+
+    def _silent(self) -> bool:
+        return any(self.n_open[tag] for tag in SILENT)
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
+        if not self.n_open[tag] and tag != "p":
+            return None
+        if tag not in INLINE and not self._silent():
             self._end_block()
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
@@ -158,27 +174,28 @@ class PageParser(HTMLParser):
                 element = element.parent
             self.block = Block(element)
         self.block.parts.append(data)
-        self.block.linked += len(data) if self.links > 0 else 0
+        self.block.linked += len(data) if self.n_open["a"] else 0
 
     def close(self):
         super().close()
         self._end_block()
+        self._close(0)
 
 
-def marked_blocks(blocks: list[Block]) -> np.ndarray:
-    """Per block, whether it stands in a marked element; one with several blocks and most of the text doesn't count."""
-    held: dict[Element, list[int]] = {}
-    marks = [[e for e in b.element.ancestors() if e.marked] for b in blocks]
-    for b, found in zip(blocks, marks, strict=True):
-        for e in found:
-            held.setdefault(e, []).append(len(b.text))
-    most = sum(len(b.text) for b in blocks) / 2
-    return np.array([any(len(held[e]) == 1 or sum(held[e]) <= most for e in found) for found in marks])
+def marked_blocks(blocks: list[Block], elements: list[Element]) -> np.ndarray:
+    """Per block, whether it stands in one of the marked ``elements``; one with several blocks and most of the text doesn't count."""
+    before = np.cumsum([0, *(len(b.text) for b in blocks)])
+    depth = np.zeros(len(blocks) + 1, np.int64)
+    for e in elements:
+        if e.end - e.first == 1 or before[e.end] - before[e.first] <= before[-1] / 2:
+            depth[e.first] += 1
+            depth[e.end] -= 1
+    return np.cumsum(depth[:-1]) > 0
 
 
 def path_scores(blocks: list[Block], marked: np.ndarray) -> np.ndarray:
     """Per block, the score of its path: text per node times punctuation per node."""
-    totals: dict[str, list[int]] = {}
+    totals: dict[int, list[int]] = {}
     for b in blocks:
         total = totals.setdefault(b.element.path, [0, 0, 0])
         total[0] += 1
@@ -188,19 +205,22 @@ def path_scores(blocks: list[Block], marked: np.ndarray) -> np.ndarray:
     return np.array([fused[b.element.path] for b in blocks]) * np.where(marked, PENALTY, 1)
 
 
-def article_root(content: list[Block]) -> Element:
-    """The element that holds all content nodes: an article or main part if these stand in one."""
-    chains = [b.element.ancestors() for b in content]
-    shared = [same[0] for same in zip(*chains, strict=False) if all(e is same[0] for e in same)]
+def article_root(first: Block, last: int) -> Element:
+    """The element that holds all content nodes, from ``first`` to block ``last``: an article or main part if there is one."""
+    shared, element = [], first.element
+    while element:
+        if last < element.end:
+            shared.append(element)
+        element = element.parent
     for tag in ARTICLE:
         if found := [e for e in shared if e.tag == tag]:
-            return found[0]
-    return next((e for e in reversed(shared) if e.tag in CONTAINERS), shared[0])
+            return found[-1]
+    return next((e for e in shared if e.tag in CONTAINERS), shared[-1])
 
 
-def link_paths(blocks: list[Block]) -> set[str]:
+def link_paths(blocks: list[Block]) -> set[int]:
     """Paths with more than half of their text in links, such as those of menus."""
-    plain: dict[str, int] = {}
+    plain: dict[int, int] = {}
     for b in blocks:
         plain[b.element.path] = plain.get(b.element.path, 0) + len(b.text) - 2 * b.linked
     return {path for path, n in plain.items() if n < 0}
@@ -214,7 +234,7 @@ def extract(html: str) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    marked = marked_blocks(blocks)
+    marked = marked_blocks(blocks, parser.marked)
     own = path_scores(blocks, marked)
     smooth = np.convolve(np.pad(own, 2, mode="edge"), SMOOTHING, mode="valid")
     least = np.where(marked, max(own.mean(), THRESHOLD * smooth.std()), THRESHOLD * smooth.std())
@@ -222,12 +242,12 @@ def extract(html: str) -> str:
     content = np.flatnonzero((own >= least) & (smooth >= least))
     if not content.size:
         content = np.array([own.argmax()])
-    root = article_root([blocks[i] for i in content])
+    root = article_root(blocks[content[0]], content[-1])
     links = set() if root.tag in ARTICLE else link_paths(blocks)
     return "\n".join(
         b.text
         for i, b in enumerate(blocks)
-        if root in b.element.ancestors()
+        if root.first <= i < root.end
         and (own[i] >= least[i] or not marked[i])
         and (content[0] < i < content[-1] or b.element.path not in links)
     )

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -341,3 +342,20 @@ def test_pipeline_keeps_clean_documents(spark, odd_documents, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_pages_of_unusual_form():
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>"
+    controls = "<input name='q'><select><option>All</option></select><button>Search</button>"
+    form = f"<body><form id='page'><nav>{menu}</nav><div>{STORY_HTML}</div>{controls}</form></body>"
+    assert main_text.extract(form).split("\n") == STORY
+    assert main_text.extract(f"<body><nav>{menu}<article>{STORY_HTML}</article></body>").split("\n") == STORY
+    script = "<p>One part, <script>let a = '<p>';</script>and <button><i>Like</i></button>the rest.</p>"
+    got = main_text.extract(f"<article>{STORY_HTML}{script}</article>").split("\n")
+    assert got == [*STORY, "One part, and the rest."]
+
+
+def test_deeply_nested_page():
+    start = time.perf_counter()
+    assert main_text.extract("<div>" * 20_000 + STORY_HTML).split("\n") == STORY
+    assert time.perf_counter() - start < 10  # seconds; time that grew with the square of the depth would take minutes
