@@ -10,44 +10,44 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.expressions import decimal_rating
 from ratingflow.operators.cleaning import CLEAN_RATINGS_SQL
+from ratingflow.sources.storage import materialize
 
 SLICE_SECONDS = 30 * 86400
+HOT_SHARE = 0.001
 
 
-def earlier_ratings(clean_ratings: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Per ``key`` and ``ts`` with a rating: count and mean of the key's ratings with a smaller ``ts``.
+def with_earlier(rows: DataFrame, ratings: DataFrame, key: str, prefix: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """``rows`` with the count and mean of the ratings of the same ``key`` that have a smaller ``ts``.
 
-    The columns are called ``<prefix>_prior_count`` and ``<prefix>_prior_mean``.  Ratings are first added
-    up by second, and the running totals are taken over months and then within each month.  So the
-    ratings of a very popular movie are spread over as many tasks as it has months, each
-    with one row per second at most.
+    The columns are called ``<prefix>_prior_count`` and ``<prefix>_prior_mean``.  ``ratings`` are the
+    same ratings, cheap to read.  Rows move once, to running totals over each key.  A key with more than
+    ``hot_share`` of all ratings is cut into months, which go to different tasks; the totals of
+    its earlier months are added up beforehand.
     """
-    seconds = (
-        clean_ratings.groupBy(key, "ts")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(decimal_rating("rating")).alias("s"))
-        .withColumn("slice", F.floor(F.col("ts") / SLICE_SECONDS))
+    counts = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    most = counts.select(F.sum("_n") * hot_share).scalar()
+    # At most 1 / hot_share keys.
+    hot = F.broadcast(counts.where(F.col("_n") > most).select(key, F.lit(True).alias("_hot")))
+    month = F.floor(F.col("ts") / SLICE_SECONDS)
+    months = ratings.join(hot, key).groupBy(key, month.alias("_slice")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(decimal_rating("rating")).alias("_s")
     )
-
-    def before(column: str, *keys: str, order: str):
-        rows = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(rows), F.lit(0))
-
-    slices = (
-        seconds.groupBy(key, "slice")
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        .select(key, "slice", before("n", key, order="slice").alias("n0"), before("s", key, order="slice").alias("s0"))
-    )
-    count = F.col("n0") + before("n", key, "slice", order="ts")
-    total = F.col("s0") + before("s", key, "slice", order="ts")
-    return (
-        seconds.join(slices, [key, "slice"])
-        .select(key, "ts", count.alias("n"), total.cast("double").alias("s"))
-        .select(
-            key,
-            "ts",
-            F.col("n").alias(f"{prefix}_prior_count"),
-            F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias(f"{prefix}_prior_mean"),
-        )
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(key, "_slice", F.sum("_n").over(earlier).alias("_n0"), F.sum("_s").over(earlier).alias("_s0"))
+    before = Window.partitionBy(key, "_slice").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    sliced = rows.join(hot, key, "left").withColumn("_slice", F.when(F.col("_hot"), month).otherwise(F.lit(0)))
+    summed = sliced.select(
+        *rows.columns,
+        "_slice",
+        F.count(F.lit(1)).over(before).alias("_n"),
+        F.sum(decimal_rating("rating")).over(before).alias("_s"),
+    ).join(months, [key, "_slice"], "left")
+    count = F.col("_n") + F.coalesce("_n0", F.lit(0))
+    total = F.coalesce("_s", F.lit(0)) + F.coalesce("_s0", F.lit(0))
+    return summed.select(
+        *rows.columns,
+        count.alias(f"{prefix}_prior_count"),
+        F.when(count > 0, total.cast("double") / count).alias(f"{prefix}_prior_mean"),
     )
 
 
@@ -59,23 +59,21 @@ def rating_features_as_of(clean_ratings: DataFrame) -> DataFrame:
     the others null where nothing is earlier.
     """
     own = Window.partitionBy("user_id", "movie_id").orderBy("ts")
-    rows = clean_ratings.select(
-        "user_id", "movie_id", "ts", "rating", F.lag("rating").over(own).alias("own_prior_rating")
+    ratings = materialize(
+        clean_ratings.select("user_id", "movie_id", "ts", "rating", F.lag("rating").over(own).alias("own_prior_rating")),
+        "rating-features",
     )
-    return (
-        rows.join(earlier_ratings(clean_ratings, "user_id", "user"), ["user_id", "ts"])
-        .join(earlier_ratings(clean_ratings, "movie_id", "movie"), ["movie_id", "ts"])
-        .select(
-            "user_id",
-            "movie_id",
-            "ts",
-            "rating",
-            "user_prior_count",
-            "user_prior_mean",
-            "movie_prior_count",
-            "movie_prior_mean",
-            "own_prior_rating",
-        )
+    rows = with_earlier(with_earlier(ratings, ratings, "user_id", "user"), ratings, "movie_id", "movie")
+    return rows.select(
+        "user_id",
+        "movie_id",
+        "ts",
+        "rating",
+        "user_prior_count",
+        "user_prior_mean",
+        "movie_prior_count",
+        "movie_prior_mean",
+        "own_prior_rating",
     )
 
 
