@@ -73,6 +73,24 @@ def test_search_finds_the_best_movies(block):
     assert products < users.shape[0] * movies.shape[0] / 2
 
 
+def test_search_reads_no_movie_beyond_its_end():
+    """Going through all movies for each batch of users took longer than finding the best."""
+    movies = np.array([[4, 4], [3, 3], [2, 2], [np.nan, np.nan]], np.float32)
+    places, scores, products = recommender.best_movies(np.ones((1, 2), np.float32), movies, 1, 1, np.array([5.7, 4.3, 2.9, 1.0]))
+    assert (places.tolist(), scores.tolist(), products) == ([[0]], [[8.0]], 1)
+
+
+def test_only_users_in_doubt_meet_all_movies(spark):
+    ratings = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), 1) for u in range(20) for m in range(15)], RATING)
+    model = recommender.fit_als(ratings)
+    want, got = (
+        {r.user_id: [x.rating for x in r.recommendations] for r in recommender.recommend(model, 3, size).collect()}
+        for size in (1 << 20, 8 * 44)
+    )
+    assert got.keys() == want.keys() == set(range(20))
+    assert all(got[u] == pytest.approx(want[u], abs=1e-5) for u in want)
+
+
 def test_both_searches_agree(spark):
     ratings = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), 1) for u in range(20) for m in range(15)], RATING)
     model = recommender.fit_als(ratings)
