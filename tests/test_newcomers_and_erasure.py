@@ -80,6 +80,16 @@ def test_search_reads_no_movie_beyond_its_end():
     assert (places.tolist(), scores.tolist(), products) == ([[0]], [[8.0]], 1)
 
 
+def test_search_ends_at_once_for_users_without_factors():
+    """All their scores are zero, so the first movies are as good as any; others are searched as before."""
+    movies = np.linspace(9, 1, 400, dtype=np.float32).reshape(200, 2)
+    users = np.array([[0, 0], [1, 1]], np.float32)
+    places, scores, products = recommender.best_movies(users, movies, 3, block=10)
+    assert products == 2 * 10
+    assert places.tolist() == [[0, 1, 2]] * 2
+    assert scores[0].tolist() == [0, 0, 0] and np.allclose(scores[1], (movies @ users[1])[:3])
+
+
 def test_only_users_in_doubt_meet_all_movies(spark):
     ratings = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), 1) for u in range(20) for m in range(15)], RATING)
     model = recommender.fit_als(ratings)
