@@ -15,7 +15,7 @@ from ratingflow import jobs
 from ratingflow.operators import cleaning, merge
 from ratingflow.plans import compaction, flows
 from ratingflow.sources import storage, uploads
-from ratingflow.sources.schemas import RATINGS, TAGS
+from ratingflow.sources.schemas import CSV_LINES, MOVIES, RATINGS, TAGS
 from ratingflow.sources.storage import fresh_dir
 from ratingflow.streaming import incremental
 from ratingflow.streaming import jobs as streaming
@@ -148,3 +148,22 @@ def test_raw_csv_drop_equals_plain_parsing(spark, sf001):
         want = cleaning.CLEANERS[name](table)
         assert rows([tuple(r[c] for c in want.columns) for r in got if r.table_name == name]) == rows(want.collect())
         assert want.count() > 0
+
+
+def test_compaction_follows_few_batches_however_many_files_there_are(spark, monkeypatch):
+    """One batch per file would take longer with each file, as every batch merges into what is stored."""
+    root, day = fresh_dir(spark, "test-many-files"), 86_400
+    ratings = [(u, m, 1.0 + (u + m) % 4, day * 365 * (u % 3)) for u in range(20) for m in range(10)]
+    tables = {
+        "ratings": spark.createDataFrame(ratings, RATINGS).repartition(9),
+        "tags": spark.createDataFrame([(u, 1, f"t{u}", day) for u in range(20)], TAGS).repartition(9),
+        "movies": spark.createDataFrame([(1, "One (1999)", "Drama")], MOVIES),
+        "csv_lines": spark.createDataFrame([("a/2020-01-01/movies-1.csv", 1, "movieId,title,genres")], CSV_LINES),
+    }
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(root, f"{name}.parquet"))
+    sizes, merge_batch = [], incremental.merge_ratings_batch
+    monkeypatch.setattr(incremental, "merge_ratings_batch", lambda df, path: sizes.append(df.count()) or merge_batch(df, path))
+    found = {(r.table_name, r.year): r.row_count for r in jobs.compact_silver(spark, root).collect()}
+    assert found == {("ratings", 1970): 70, ("ratings", 1971): 70, ("ratings", 1972): 60, ("tags", 1970): 20, ("movies", None): 1}
+    assert 1 < len(sizes) <= 4 and sum(sizes) == len(ratings)
