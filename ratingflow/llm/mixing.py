@@ -80,6 +80,11 @@ def deal_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
     return stored(node, "mix-blocks")
 
 
+def file_row() -> Column:
+    """A row's place in the files of its table."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
 def _chance(seed: int, doc_id: str, text: str) -> Column:
     """A document's place in its source's random order, which doesn't depend on how the table is scanned."""
     return F.xxhash64(F.lit(seed), F.col(doc_id), whole_text(text))
@@ -177,17 +182,20 @@ def mix(
     block_words: int = BLOCK_WORDS,
     shard_blocks: int = SHARD_BLOCKS,
     seed: int = 7,
+    number: Column | None = None,
 ) -> DataFrame:
     """The mixed documents, with the columns of ``df``: each as often as ``plan_mix`` takes it.
 
     Every shard's documents stand together, in random order.  A block is a stretch of its
     source's random order, so a short table of where stretches begin and end tells each
-    document its shards, and texts move only once, to their shards.  The numbered rows are
-    stored, as another scan could number them differently.
+    document its shards, and texts move only once, to their shards.  ``number`` is what tells
+    equal rows apart and stays the same on every scan, such as ``file_row()`` for a stored table.  Without it
+    the rows are numbered and stored once more, as another scan could number them differently.
     """
-    numbered = stored(
-        df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered"
-    )
+    row = F.monotonically_increasing_id() if number is None else number
+    numbered = df.select(row.alias("row"), F.struct("*").alias("document"))
+    if number is None:
+        numbered = stored(numbered, "numbered")
     texts = numbered.select("row", "document.doc_id", "document.source", "document.text")
     placed, growth = _lay_out(texts, weights, share, most, block_words, shard_blocks, seed, F.col("row"))
     place = F.struct("chance", "row")

@@ -195,6 +195,23 @@ def test_mixed_documents_follow_the_plan(spark, odd_documents, monkeypatch):
         assert Counter((r.doc_id, r.source) for r in mixed.collect()) == +plan
 
 
+def test_mixing_a_stored_table_stores_no_second_copy(spark, tmp_path, monkeypatch):
+    """Rows are told apart by their place in the files, also repeated ones."""
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    rows = [(i, prose(rng, 20), "", f"s{i % 3}", "") for i in range(200)]
+    spark.createDataFrame(rows + rows[:30], SCHEMA).repartition(5).write.parquet(str(tmp_path / "docs"))
+    docs, kept, stored = spark.read.parquet(str(tmp_path / "docs")), [], mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, label: kept.append(df.schema.simpleString()) or stored(df, label))
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    plan = Counter()
+    for r in mixing.plan_mix(docs).collect():
+        plan[r.doc_id] += len(r.shards)
+    assert Counter(r.doc_id for r in mixed.collect()) == +plan
+    assert kept and not any("text:" in columns for columns in kept)
+
+
 def test_rows_stay_the_same_when_scans_differ(spark, tmp_path):
     """Scans cut into other parts number the rows differently."""
     rng = random.Random(11)
