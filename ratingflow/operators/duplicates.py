@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions.expressions import lower_full
+from ratingflow.functions.expressions import lower_full, utc_date
 from ratingflow.operators.cleaning import CLEAN_LINKS_SQL, CLEAN_MOVIES_SQL, CLEAN_RATINGS_SQL
 from ratingflow.operators.joins import join_spread
 from ratingflow.sources.storage import materialize
@@ -64,10 +64,18 @@ def _renamed(df: DataFrame, films: DataFrame) -> DataFrame:
 
 
 def merge_ratings(clean_ratings: DataFrame, films: DataFrame) -> DataFrame:
-    """Clean ratings under canonical ids; the smallest rating stays where that makes a user, movie and time repeat."""
-    keys = [c for c in clean_ratings.columns if c != "rating"]  # the date and year follow from the time
-    merged = _renamed(clean_ratings, films).groupBy(*keys).agg(F.min("rating").alias("rating"))
-    return merged.select(*clean_ratings.columns)
+    """Clean ratings under canonical ids; the smallest rating stays where that makes a user, movie and time repeat.
+
+    Only ratings of films with several ids can repeat, so the others are not grouped again.  Date and
+    year follow from the time and are not moved along.
+    """
+    bare, ids = clean_ratings.select("user_id", "movie_id", "ts", "rating"), films.select("movie_id", "canonical_id")
+    found = materialize(join_spread(bare, ids, "movie_id", "left"), "film-ratings")
+    of_films = found.where("canonical_id is not null").withColumn("movie_id", F.col("canonical_id"))
+    merged = of_films.groupBy("user_id", "movie_id", "ts").agg(F.min("rating").alias("rating"))
+    every = found.where("canonical_id is null").select(*bare.columns).unionByName(merged)
+    dated = every.withColumn("rating_date", utc_date("ts")).withColumn("rating_year", F.year("rating_date"))
+    return dated.select(*clean_ratings.columns)
 
 
 def merge_tags(clean_tags: DataFrame, films: DataFrame) -> DataFrame:
