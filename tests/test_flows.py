@@ -117,3 +117,23 @@ def test_bronze_to_silver_from_csv_files(spark, odd):
     a = spark.read.parquet(os.path.join(out, "a", "movies")).collect()
     b = spark.read.parquet(os.path.join(out, "b", "movies")).collect()
     assert rows(a) == rows(b)
+
+
+def test_written_recommendations_are_searched_once(spark, tmp_path, monkeypatch):
+    searched = spark.sparkContext.accumulator(0)
+
+    def search(batches):
+        for batch in batches:
+            searched.add(batch.num_rows)
+            yield batch
+
+    lists = spark.range(100).selectExpr("id AS user_id", "array(named_struct('movie_id', 1L, 'rating', 4.0f)) AS recommendations")
+    found = lists.mapInArrow(search, "user_id bigint, recommendations array<struct<movie_id: bigint, rating: float>>")
+    monkeypatch.setattr(flows, "train_and_evaluate", lambda ratings: flows.Evaluation(None, 1, 1, 1, 0.5))
+    monkeypatch.setattr(flows.recommender, "recommend", lambda model, k: found)
+    silver = str(tmp_path / "silver")
+    ratings = spark.createDataFrame([(1, 1, 3.0, 5)], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(1, "t", "Drama")], "movie_id long, title string, genres string")
+    flows.write_silver({"ratings": flows.cleaning.clean_ratings(ratings), "movies": movies}, silver)
+    run = flows.silver_to_recommendations(spark, silver, str(tmp_path / "out"))
+    assert run.details.count() == 100 and searched.value == 100
