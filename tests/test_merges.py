@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratingflow import jobs
 from ratingflow.functions.expressions import utc_date
-from ratingflow.operators import merge
+from ratingflow.operators import cleaning, merge
 from ratingflow.sources import uploads
 from ratingflow.sources.storage import fresh_dir, write_table
 from tests.conftest import rows
@@ -36,6 +36,28 @@ def test_ratings_upsert_rewrites_only_touched_years_and_reruns_the_same(spark, o
     assert second == first
 
 
+def test_merged_ratings_are_compared_and_dealt_to_files_once(spark, capsys):
+    silver = os.path.join(fresh_dir(spark, "test-upsert-once"), "ratings")
+    columns, year = "user_id bigint, movie_id bigint, rating double, ts bigint", 366 * 86400
+    stored = spark.createDataFrame([(1, 1, 3.0, 1), (1, 2, 3.0, 1), (1, 2, 4.0, 1), (2, 1, 3.0, year), (3, 1, 3.0, 3 * year)], columns)
+    by_year = cleaning.clean_ratings_by_year(stored)
+    by_year.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows(by_year.collect()) == rows(cleaning.clean_ratings(stored).collect())
+    write_table(by_year, silver, ["rating_year"])
+    before = _files(silver)
+    # Lines made up for the test: another rating, a new one, and one that is stored already.
+    sent = [("drop/2020-01-01/ratings-1.csv", n, *r) for n, r in enumerate([(1, 1, 5.0, 1), (4, 1, 2.0, 2), (2, 1, 3.0, year)], 2)]
+    merged = merge.upsert_ratings(spark, silver, spark.createDataFrame(sent, f"file string, line_no bigint, {columns}"))
+    merged.explain()
+    assert "Join" not in capsys.readouterr().out
+    got = {(r.user_id, r.movie_id, r.rating, r.ts, r.source) for r in merged.collect()}
+    assert got == {(1, 1, 5.0, 1, "upload"), (4, 1, 2.0, 2, "upload"), (2, 1, 3.0, year, "upload"), (1, 2, 3.0, 1, "silver"),
+                   (3, 1, 3.0, 3 * year, "silver")}
+    assert rows(spark.read.parquet(silver).select(*merged.columns[:-1]).collect()) == rows(merged.drop("source").collect())
+    assert {f for f in before if "=1970/" not in f} == {f for f in _files(silver) if "=1970/" not in f}
+
+
 def test_catalog_upsert_rerun_gives_the_same_catalog(spark, odd):
     path = os.path.join(fresh_dir(spark, "test-catalog"), "catalog")
     merge.init_catalog(jobs.clean_movies(spark, odd), path)
