@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratingflow.operators import cleaning, cold_start, duplicates, merge, recommender
 from ratingflow.plans import daily_load, erasure, flows
@@ -142,6 +143,18 @@ def test_erased_users_stay_out(spark):
     assert {r.user_id for r in erasures.erased_users(spark, silver).collect()} == {7, 55}
 
 
+def test_erasure_leaves_the_other_rows_as_they_were_dealt(spark):
+    silver = os.path.join(fresh_dir(spark, "test-erasure-order"), "silver")
+    users = [30, 7, 10, 40, 20]
+    ratings = cleaning.clean_ratings(spark.createDataFrame([(user, 1, 3.0, 1) for user in users], RATING)).drop("rating_year")
+    ratings.coalesce(1).sortWithinPartitions(F.array_position(F.lit(users), F.col("user_id"))).write.parquet(
+        os.path.join(silver, "ratings", "rating_year=1970")
+    )
+    gone = erasures.remember_erased(spark.createDataFrame([(7,)], "user_id bigint"), silver)
+    erasure.erase_from_years(spark, silver, "ratings", gone)
+    assert [r.user_id for r in flows.read_silver(spark, silver, "ratings").collect()] == [30, 10, 40, 20]
+
+
 def _upload(day: int, kind: str, *lines: str) -> list[tuple]:
     # Lines made up for the test.
     return [(f"drop/2020-01-0{day}/{kind}-1.csv", n, text) for n, text in enumerate(("header", *lines), 1)]
